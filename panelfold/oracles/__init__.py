@@ -1,0 +1,17 @@
+"""DuckDB SQL that states the result of some queries independently of Spark.
+
+Each ``.sql`` file in this folder is named for the query it checks and reads
+the raw tables as views under their own names.  Tests run both and compare.
+"""
+
+from __future__ import annotations
+
+import os
+
+_HERE = os.path.dirname(__file__)
+
+ORACLES: dict[str, str] = {
+    name[:-4]: open(os.path.join(_HERE, name)).read()
+    for name in sorted(os.listdir(_HERE))
+    if name.endswith(".sql")
+}
