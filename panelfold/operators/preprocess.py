@@ -105,6 +105,7 @@ class PreprocessConfig:
 IMPUTE_FIRST = PreprocessConfig("impute_first", 10.0)
 LOG_FIRST = PreprocessConfig("log_first", 1.0)
 CLIP_FIRST = PreprocessConfig("clip_first")
+FILL_SCALE = PreprocessConfig("fill_scale")
 
 
 def _stage_value(stage: str) -> Column:
@@ -124,6 +125,7 @@ STAGES = {
     "impute_first": ("fill", "log", "clip", "scale"),
     "log_first": ("log", "clip", "fill", "scale"),
     "clip_first": ("clip", "fill", "scale"),
+    "fill_scale": ("fill", "scale"),
 }
 
 
