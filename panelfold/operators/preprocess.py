@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import bias_corrected_skewness, clip, signed_log
 from ..functions.ranking import approx_quantiles, exact_quantiles
+from ..session import cut_lineage
 from ..spec import FEATURES
 
 PARAM_COLUMNS = ("median", "all_missing", "log", "lower", "upper", "mean", "sd")
@@ -142,8 +143,8 @@ def fit_preprocess(
     lower, upper, mean, sd`` and the ``skewness`` behind the log decision.
     Each stage's statistics come from the previous stages' training output.
     The long training data is cached once and read by every stage; the
-    parameter table is materialised after each stage, so later stages read
-    it through a broadcast join instead of recomputing it.
+    parameter table (keys x features rows) is checkpointed after each stage,
+    so later stages read it through a broadcast join and plans stay short.
     """
     long = to_long(train, by, features).cache()
     keys = [*by, "feature"]
@@ -161,8 +162,7 @@ def fit_preprocess(
             fitted = fit_bounds(current, by, config.lower_q, config.upper_q, config.approx_quantiles)
         else:
             fitted = fit_moments(current, by)
-        params = params.join(fitted, keys, "left").cache()
-        params.count()
+        params = cut_lineage(params.join(fitted, keys, "left"))
         done.append(stage)
     for c in (*PARAM_COLUMNS, "skewness"):
         if c not in params.columns:
