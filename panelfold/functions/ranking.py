@@ -12,15 +12,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_average_rank(df: DataFrame, by: Sequence[str], value: str, out: str) -> DataFrame:
+# Groups above this many rows are ranked by the range-partitioned method.
+RANGE_RANK_MIN_GROUP = 2_000_000
+
+
+def with_average_rank(
+    df: DataFrame, by: Sequence[str], value: str, out: str, method: str = "auto"
+) -> DataFrame:
     """Add ``out``: the ascending rank of ``value`` within ``by``, ties sharing their mean rank.
 
-    NULL values get a NULL rank and do not count: they sort last, so they
-    never move the rank of a present value.  The rank is ``rank()`` plus half
-    the number of other rows tied with it; the tie count is a RANGE frame of
-    width 0 on the same window, so one shuffle and one sort serve both, and
-    the window shares its partitioning with other aggregates over ``by``.
+    NULL values get a NULL rank and do not count.  Two plans give the same
+    ranks:
+
+    * ``window``: ``rank()`` over a window per group, plus half the number of
+      other rows tied with it (a RANGE frame of width 0 on the same window, so
+      one shuffle and one sort serve both).  A group is sorted in one task.
+    * ``range``: the rows are range-partitioned on ``(by, value)`` so a large
+      group spreads over many tasks; each task ranks its slice, and a small
+      table of per-task group counts supplies each slice's offset.  Equal
+      ``(by, value)`` keys always land in the same task, so ties stay whole.
+
+    ``auto`` picks ``range`` when the largest group exceeds
+    ``RANGE_RANK_MIN_GROUP`` rows (one extra counting aggregate).
     """
+    if method == "auto":
+        biggest = df.filter(F.col(value).isNotNull()).groupBy(*by).count().agg(F.max("count")).first()[0]
+        method = "range" if (biggest or 0) > RANGE_RANK_MIN_GROUP else "window"
+    if method == "range":
+        return _range_average_rank(df, by, value, out)
     present = F.col(value).isNotNull()
     w = Window.partitionBy(*by).orderBy(F.col(value).asc_nulls_last())
     ties = F.count(F.lit(1)).over(w.rangeBetween(0, 0))
@@ -28,6 +47,52 @@ def with_average_rank(df: DataFrame, by: Sequence[str], value: str, out: str) ->
     return df.withColumn(out, F.when(present, avg_rank))
 
 
+def _range_average_rank(df: DataFrame, by: Sequence[str], value: str, out: str, n_parts: int | None = None) -> DataFrame:
+    import pandas as pd
+    from pyspark import TaskContext
+    from pyspark.sql import types as T
+
+    from .shipping import ship_package
+
+    ship_package()
+    spark = df.sparkSession
+    n = n_parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = list(by)
+    present = df.filter(F.col(value).isNotNull()).repartitionByRange(n, *keys, value)
+    schema = T.StructType(
+        list(present.schema.fields)
+        + [
+            T.StructField("_pid", T.IntegerType()),
+            T.StructField("_below", T.LongType()),
+            T.StructField("_ties", T.LongType()),
+        ]
+    )
+
+    def local_ranks(batches):
+        pid = TaskContext.get().partitionId()
+        frames = list(batches)
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        grouped = pdf.groupby(keys, sort=False, dropna=False)[value] if keys else pdf[value]
+        low = grouped.rank(method="min")
+        ties = pdf.groupby(keys + [value], sort=False, dropna=False)[value].transform("size")
+        pdf["_pid"] = pid
+        pdf["_below"] = (low - 1).astype("int64")
+        pdf["_ties"] = ties.astype("int64")
+        yield pdf
+
+    local = present.mapInPandas(local_ranks, schema).cache()
+    counts = local.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
+    ranked = local.join(F.broadcast(offsets), ["_pid", *keys]).withColumn(
+        out, (F.col("_offset") + F.col("_below")).cast("double") + (F.col("_ties").cast("double") + 1.0) / 2.0
+    ).drop("_pid", "_below", "_ties", "_offset")
+    missing = df.filter(F.col(value).isNull()).withColumn(out, F.lit(None).cast("double"))
+    return ranked.unionByName(missing)
+
+
 def exact_quantiles(
     long_df: DataFrame,
     keys: Sequence[str],

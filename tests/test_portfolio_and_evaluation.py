@@ -84,3 +84,16 @@ def test_oos_r2_of_the_null_forecast_is_zero(spark):
     df = spark.createDataFrame([("m", 1, D, 0.5, 1.0), ("m", 2, D, 0.5, 0.0)], "model string, id long, eom date, pred double, y double")
     assert ev.oos_r2(df, F.lit(0.5)).first()["r2"] == pytest.approx(0.0)
     assert ev.oos_r2(df, F.col("y")).first()["r2"] is None
+
+
+def test_range_partitioned_ranks_equal_window_ranks(spark):
+    """The skew-safe rank plan gives the window plan's ranks, ties and NULLs included."""
+    from panelfold.functions.ranking import with_average_rank
+
+    rows = [("g1" if i % 5 else "g2", i, float(i % 13) if i % 17 else None) for i in range(600)]
+    rows += [("g3", 1000 + i, 4.0) for i in range(50)]  # one group made of a single tied value
+    df = spark.createDataFrame(rows, "g string, id long, v double")
+    a = {r["id"]: r["r"] for r in with_average_rank(df, ["g"], "v", "r", method="window").collect()}
+    b = {r["id"]: r["r"] for r in with_average_rank(df, ["g"], "v", "r", method="range").collect()}
+    assert a.keys() == b.keys()
+    assert all((a[k] is None and b[k] is None) or a[k] == pytest.approx(b[k]) for k in a)
