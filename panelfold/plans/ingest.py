@@ -42,7 +42,7 @@ def ingest_forecasts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_forecasts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current forecasts for firm-months that the current panel lacks."""
-    return fc.orphan_forecasts(inputs.forecasts(spark, data_dir), inputs.panel(spark, data_dir))
+    return fc.orphan_forecasts(inputs.forecasts(spark, data_dir), inputs.panel(spark, data_dir, []))
 
 
 # Loads at or after this instant (UTC) form the delivery.

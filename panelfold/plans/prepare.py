@@ -48,7 +48,7 @@ def clean_finite_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months with at least one target, numbered from 0."""
-    return folds.calendar(inputs.panel(spark, data_dir)).cache()
+    return folds.calendar(inputs.panel(spark, data_dir, [TARGET])).cache()
 
 
 def rolling_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def block_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     bounds = split_bounds(spark, data_dir)
     start = min(bounds["train"][0], bounds["valid"][0])
     end = max(bounds["train"][1], bounds["valid"][1])
-    rows = inputs.panel(spark, data_dir).filter(F.col(TIME).between(F.lit(start), F.lit(end)))
+    rows = inputs.panel(spark, data_dir, [TARGET]).filter(F.col(TIME).between(F.lit(start), F.lit(end)))
     return folds.calendar(rows, target=None).cache()
 
 
@@ -73,14 +73,14 @@ def rolling_blocks_job(spark: SparkSession, data_dir: str, train_size: int = 12,
 def window_audit_job(spark: SparkSession, data_dir: str, min_rows: int = 1000) -> DataFrame:
     cal = block_calendar(spark, data_dir)
     blocks = folds.rolling_blocks(cal)
-    rows = inputs.panel(spark, data_dir).filter(F.col(TARGET).isNotNull())
+    rows = inputs.panel(spark, data_dir, [TARGET]).filter(F.col(TARGET).isNotNull())
     return folds.window_audit(blocks, rows, cal, min_rows).select("i_window", "n_train_rows", "status")
 
 
 def expanding_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     bounds = split_bounds(spark, data_dir)
     start, end = bounds["test"]
-    rows = inputs.panel(spark, data_dir).filter(F.col(TARGET).isNotNull())
+    rows = inputs.panel(spark, data_dir, [TARGET]).filter(F.col(TARGET).isNotNull())
     return folds.expanding_windows(rows, list(range(start.year, end.year + 1)))
 
 
@@ -88,7 +88,7 @@ def assign_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     cal = target_calendar(spark, data_dir)
     windows = folds.rolling_windows(cal, backtest_runs(spark, data_dir))
     wm = folds.window_months(windows, cal)
-    rows = inputs.panel(spark, data_dir).filter(F.col(TARGET).isNotNull()).select(ID, TIME)
+    rows = inputs.panel(spark, data_dir, [TARGET]).filter(F.col(TARGET).isNotNull()).select(ID, TIME)
     return folds.assign_windows(rows, wm).select("run_id", "window_id", ID, TIME, "role")
 
 

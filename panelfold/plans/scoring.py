@@ -37,12 +37,12 @@ def portfolio_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_benchmark_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.market_benchmark(inputs.panel(spark, data_dir), TARGET).select(TIME, "n", "ret")
+    return pf.market_benchmark(inputs.panel(spark, data_dir, [TARGET]), TARGET).select(TIME, "n", "ret")
 
 
 def return_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model returns plus the market over the months the models cover."""
-    market = pf.market_benchmark(inputs.panel(spark, data_dir), TARGET)
+    market = pf.market_benchmark(inputs.panel(spark, data_dir, [TARGET]), TARGET)
     return pf.with_market(model_returns(spark, data_dir), market)
 
 
@@ -106,7 +106,7 @@ def portfolio_returns_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = months.join(
         returns.groupBy(TIME).pivot("model", list(EXPORTED_MODELS)).agg(F.first("ret")), TIME, "left"
     )
-    market = pf.market_benchmark(inputs.panel(spark, data_dir), TARGET).select(TIME, F.col("ret").alias("market"))
+    market = pf.market_benchmark(inputs.panel(spark, data_dir, [TARGET]), TARGET).select(TIME, F.col("ret").alias("market"))
     wide = wide.join(market, TIME, "left").select(TIME, *EXPORTED_MODELS, "market")
     out = output_dir(spark, "portfolio_returns_wide", data_dir)
     write_wide_csv(wide, out, order_by=TIME)

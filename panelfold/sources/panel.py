@@ -82,7 +82,7 @@ def kept_records(raw: DataFrame) -> DataFrame:
 def clean_record_columns(df: DataFrame, month_col: str = "_k_month") -> DataFrame:
     """Project kept records to the current-panel schema and clean values."""
     exprs = []
-    for c in PANEL_COLUMNS:
+    for c in [c for c in PANEL_COLUMNS if c in df.columns]:
         if c == TIME:
             exprs.append(F.col(month_col).alias(TIME))
         elif c == COUNTRY:
@@ -94,8 +94,16 @@ def clean_record_columns(df: DataFrame, month_col: str = "_k_month") -> DataFram
     return df.select(*exprs)
 
 
-def current_panel(raw: DataFrame) -> DataFrame:
-    """The current panel: one cleaned row per firm and calendar month."""
+def current_panel(raw: DataFrame, columns=None) -> DataFrame:
+    """The current panel: one cleaned row per firm and calendar month.
+
+    With ``columns``, only those columns (plus the keys and load time that
+    decide which record is current) are read and carried through the
+    deduplication, so the scan reads no other column.
+    """
+    if columns is not None:
+        keep = [ID, TIME, LOADED_AT] + [c for c in columns if c not in (ID, TIME, LOADED_AT)]
+        raw = raw.select(*keep)
     return clean_record_columns(kept_records(raw))
 
 
