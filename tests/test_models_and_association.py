@@ -95,3 +95,26 @@ def test_average_linkage_matches_brute_force(seed):
     d = np.sqrt(((pts[:, None] - pts[None]) ** 2).sum(-1))
     labels, _ = average_linkage(d, 5)
     assert (labels == brute_upgma(d, 5)).all()
+
+
+def test_pca_matches_numpy(spark):
+    from panelfold.functions.moments import pairwise_moments
+    from panelfold.operators import factors
+
+    rng = np.random.default_rng(3)
+    z = rng.normal(size=(300, 2))
+    x = np.column_stack([z[:, 0], z[:, 0] * 0.9 + 0.1 * z[:, 1], z[:, 1], rng.normal(size=300) * 0.1])
+    feats = ["a", "b", "c", "d"]
+    df = spark.createDataFrame(pd.DataFrame(x, columns=feats))
+    cov, _, n = factors.covariance(pairwise_moments(df, feats), feats)
+    assert cov == pytest.approx(np.cov(x.T, bias=True), abs=1e-10)
+    vecs, share, k = factors.pca_components(cov, n, 0.9)
+    vals = np.sort(np.linalg.eigvalsh(np.cov(x.T, bias=True)))[::-1]
+    expect_k = int(np.searchsorted(np.cumsum(vals / vals.sum()), 0.9) + 1)
+    assert k == expect_k
+    assert share == pytest.approx((vals / vals.sum())[:k])
+    for i in range(k):
+        v = vecs[:, i]
+        assert np.linalg.norm(v) == pytest.approx(1.0)
+        assert v[np.argmax(np.abs(v))] > 0
+        assert np.cov(x.T, bias=True) @ v == pytest.approx(vals[i] * v, abs=1e-9)

@@ -97,3 +97,10 @@ def test_range_partitioned_ranks_equal_window_ranks(spark):
     b = {r["id"]: r["r"] for r in with_average_rank(df, ["g"], "v", "r", method="range").collect()}
     assert a.keys() == b.keys()
     assert all((a[k] is None and b[k] is None) or a[k] == pytest.approx(b[k]) for k in a)
+
+
+def test_cumulative_return_compounds(spark):
+    rets = [0.1, -0.05, 0.02]
+    df = spark.createDataFrame([("m", dt.date(2020, i + 1, 28), r) for i, r in enumerate(rets)], "model string, eom date, ret double")
+    got = [r["cum_ret"] for r in pf.cumulative_return(df).orderBy("eom").collect()]
+    assert got == pytest.approx([0.1, 1.1 * 0.95 - 1, 1.1 * 0.95 * 1.02 - 1])
