@@ -190,6 +190,13 @@ def near_duplicate_groups(
     )
 
 
+def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """``docs`` with only the row of the smallest identifier of each group of near duplicates."""
+    groups = near_duplicate_groups(docs, shingle_words, max_bits)
+    others = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct()
+    return docs.join(others.hint("shuffle_hash"), F.col("doc_id") == F.col("_copy"), "left_anti")
+
+
 def near_duplicates_job(spark, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal and the group of near copies it belongs to."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents").select("doc_id", "text"))
