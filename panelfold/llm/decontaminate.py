@@ -31,11 +31,10 @@ from pyspark.sql import types as T
 
 from ..functions.shipping import ship_package
 from ..sources.tables import read_table
-from .words import byte_class, find_words, text_bytes
+from .words import SHARD_BYTES, byte_class, find_words, slices, text_bytes
 
 ALPHANUMERIC = byte_class("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
 WORD = re.compile(r"[0-9A-Za-z\u0080-\U0010FFFF]+")
-SHARD_BYTES = 4 << 20
 SAMPLE = 8
 END, GAP, FIRST_WORD = 0, 1, 2
 FOUND = "struct<n_words: bigint, spans: array<struct<start: bigint, stop: bigint>>, items: array<string>>"
@@ -192,16 +191,6 @@ def merge_spans(a: list[tuple[int, int]], b: list[tuple[int, int]]) -> list[tupl
     return merged
 
 
-def slices(batch: pa.RecordBatch, column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of about ``most_bytes`` of text, a longer text being a part of its own."""
-    _, offsets = text_bytes(batch.column(column))
-    at = 0
-    while at < batch.num_rows:
-        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most_bytes, side="right")) - 1)
-        yield batch.slice(at, to - at)
-        at = to
-
-
 def with_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text", out: str = "contamination",
     block_bytes: int = 32 << 20,

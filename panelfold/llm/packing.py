@@ -11,8 +11,8 @@ the size of the corpus.  Pieces of one length are interchangeable: Spark numbers
 them, and the plan says which numbers go to which sequences.  The result is the
 one that best-fit decreasing gives over the whole corpus at once.
 
-Words are tokenised once per task and remembered, because the tokenizers meant
-here never join tokens across white space.  Defined cases: a missing or empty
+Each distinct word of a batch is tokenised once, which is right for tokenizers
+whose tokens never reach across white space.  Defined cases: a missing or empty
 text is one end token; repeated rows are packed like any other; an empty table
 gives an empty result.
 """
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,30 +32,37 @@ from pyspark.sql import functions as F
 from ..functions.shipping import ship_package
 from ..sources.tables import read_table
 from .common import stage_table
+from .words import NOT_WHITE, find_words, slices, text_bytes
 
-REMEMBERED_WORDS = 1_000_000
+WORDS_AT_ONCE = 10_000
+BATCH_BYTES = 32 << 20
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class WordTokenizer:
-    """Token ids of white-space-separated words, as little-endian unsigned 32-bit integers."""
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        for text in texts:
-            words = text.split()
-            new = list({w for w in words if w not in self.known})
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, found))
-            yield b"".join(map(self.known.__getitem__, words))
+def token_ids(tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
+    """The token ids of each text; every distinct word of the batch is tokenised once."""
+    data, offsets = text_bytes(texts)
+    words = find_words(data, offsets, NOT_WHITE)
+    encoded = pa.array(words.hash).dictionary_encode()
+    which = encoded.indices.to_numpy()
+    example = np.empty(len(encoded.dictionary), dtype=np.int64)
+    example[which] = np.arange(len(which))
+    raw = data.tobytes()
+    distinct = [raw[a:b].decode() for a, b in zip(words.start[example].tolist(), words.end[example].tolist())]
+    ids, counts = array("I"), array("I")
+    for at in range(0, len(distinct), WORDS_AT_ONCE):
+        for word in tokenizer.encode_batch_fast(distinct[at : at + WORDS_AT_ONCE], add_special_tokens=False):
+            own = word.ids
+            ids.extend(own)
+            counts.append(len(own))
+    ids, counts = np.array(ids, dtype="<u4"), np.array(counts, dtype=np.int64)
+    first = np.cumsum(counts) - counts
+    sizes = counts[which]
+    stops = np.concatenate([[0], np.cumsum(sizes)])
+    flat = ids[np.arange(stops[-1]) + np.repeat(first[which] - stops[:-1], sizes)]
+    bounds = stops[words.first].tolist()
+    for a, b in zip(bounds, bounds[1:]):
+        yield flat[a:b]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0, keep_ids: bool = False) -> DataFrame:
@@ -63,25 +71,26 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     ``docs`` has ``doc_id`` and ``text``.  With ``keep_ids`` the token ids come along as ``ids``.
     """
     ship_package()
-    end = np.array([end_id], dtype="<u4").tobytes()
+    end = np.uint32(end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer)
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
+        encoder = Tokenizer.from_file(tokenizer)
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())][: 5 + keep_ids]
+        names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + keep_ids]
         for batch in batches:
-            rows = []
-            texts = [t or b"" for t in batch.column(1).cast(pa.binary()).to_pylist()]
-            for doc, ids in zip(batch.column(0).to_pylist(), words.encode(texts)):
-                ids += end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    own = ids[at : at + 4 * capacity]
-                    row = (doc, piece, at // 4, len(own) // 4, zlib.crc32(own))
-                    rows.append((*row, np.frombuffer(own, dtype="<i4")) if keep_ids else row)
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-            columns = list(zip(*rows)) or [()] * (5 + keep_ids)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, type=k) for c, k in zip(columns, kinds)], names=names[: 5 + keep_ids]
-            )
+            for part in slices(batch, "text", BATCH_BYTES):
+                rows = []
+                for doc, ids in zip(part.column("doc_id").to_pylist(), token_ids(encoder, part.column("text"))):
+                    ids = np.append(ids, end)
+                    for piece, at in enumerate(range(0, len(ids), capacity)):
+                        own = ids[at : at + capacity]
+                        row = (doc, piece, at, len(own), zlib.crc32(own.tobytes()))
+                        rows.append((*row, own.view("<i4")) if keep_ids else row)
+                columns = list(zip(*rows)) or [()] * len(kinds)
+                yield pa.RecordBatch.from_arrays([pa.array(c, type=k) for c, k in zip(columns, kinds)], names=names)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         cut, PIECE + ", ids array<int>" * keep_ids

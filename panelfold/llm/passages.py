@@ -34,8 +34,7 @@ from pyspark.sql import types as T
 from ..functions.shipping import ship_package
 from ..sources.tables import read_table
 from .common import stage_table, text_or_empty
-from .decontaminate import SHARD_BYTES, slices
-from .words import NOT_WHITE, expand, find_words, squeeze, text_bytes, window_hashes
+from .words import SHARD_BYTES, NOT_WHITE, expand, find_words, slices, squeeze, text_bytes, window_hashes
 
 WORDS_PER_GROUP = 2_000_000
 WORDS_PER_SEND = 4_000_000
