@@ -5,10 +5,10 @@ negative, and one linear scan finds the contiguous stretch with the largest
 sum: the article.  The weights come from labelled pages, those whose authors
 mark their content with ``<article>`` or ``<main>``: a tag costs more the more
 often labelled pages use it outside their content, and words under an element
-that belongs outside count against the stretch.  Such elements are also left
-out where they stand within an article.
+that belongs outside count against the stretch.  Where such an element stands
+within an article, it is left out and the stretch goes on behind it.
 
-Fitting reads at most ``max_labelled`` pages, chosen by a hash of the markup;
+Fitting reads ``max_labelled`` pages, chosen by a hash of the markup (and their copies);
 every page is extracted whole.  Defined cases: a missing or empty page, or one
 with no text outside menus and notices, gives an empty text; repeated rows give
 equal texts; an empty table gives an empty result.
@@ -102,10 +102,11 @@ def count_marks(page: str) -> tuple[Counter, Counter]:
 def learn_weights(pages: DataFrame, page: str = "html", max_labelled: int = 2000, max_marks: int = 20_000) -> dict[str, float]:
     """Log odds, by mark, that its words lie outside the content of labelled pages."""
     ship_package()
-    sample = (
-        pages.select(F.col(page).cast("string").alias("page")).filter(F.col("page").rlike("(?i)<(article|main)\\b"))
-        .orderBy(F.xxhash64("page")).limit(max_labelled)
-    )
+    labelled = pages.select(F.col(page).cast("string").alias("page")).filter(F.col("page").rlike("(?i)<(article|main)\\b"))
+    order = F.xxhash64("page")
+    # Only hashes are sorted; the pages up to the last chosen hash are then read where they lie.
+    last = labelled.select(order.alias("h")).orderBy("h").limit(max_labelled).agg(F.max("h")).first()[0]
+    sample = labelled.filter(order <= F.lit(last))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -127,16 +128,16 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     start = best_start = best_end = 0
     pieces: list[str | None] = []
     for kind, open_, text, own in walk(page):
+        within = any(o[0] in CONTENT for o in open_)
         if kind == "text":
-            within = any(o[0] in CONTENT for o in open_)
             apart = any(
                 is_apart(o) or (o[0] == "header" or max(weights.get(m, 0.0) for m in o) > OUTSIDE) and not within for o in open_
             )
             words = len(text.split())
-            total += -words if apart else words
+            total += words if not apart else 0 if within else -words
             pieces.append("" if apart else text)
         else:
-            total -= max(LEAST_COST, *(weights.get(m, 0.0) for m in own))
+            total -= LEAST_COST if within else max(LEAST_COST, *(weights.get(m, 0.0) for m in own))
             pieces.append(" " if text in ("br", "td", "th") else "" if text in INLINE else None)
         if total <= 0:
             total, start = 0.0, len(pieces)
