@@ -48,7 +48,8 @@ def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     The same job over the same input always writes to the same folder, so a
     rerun overwrites its own output and leaves the table unchanged.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir if ":" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return os.path.join(checkpoint_root(spark), "panelfold-out", f"{job}-{tag}")
 
 

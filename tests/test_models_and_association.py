@@ -118,3 +118,13 @@ def test_pca_matches_numpy(spark):
         assert np.linalg.norm(v) == pytest.approx(1.0)
         assert v[np.argmax(np.abs(v))] > 0
         assert np.cov(x.T, bias=True) @ v == pytest.approx(vals[i] * v, abs=1e-9)
+
+
+def test_ridge_grid_rows_without_alpha_are_left_out(spark, tmp_path):
+    from panelfold.plans.linear_models import ridge_settings
+
+    rows = [(1, "ridge", 0, 0.5), (2, "ridge", 1, None), (3, "xgb", 0, None), (4, "ridge", 2, 2.0)]
+    spark.createDataFrame(rows, "setting_id int, model string, grid_pos int, alpha double").write.parquet(
+        str(tmp_path / "hyper_grid.parquet")
+    )
+    assert ridge_settings(spark, str(tmp_path)) == [(1, 0.5, 0), (4, 2.0, 2)]
