@@ -229,7 +229,8 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
                 if rows:
                     yield pd.DataFrame(rows, columns=names, dtype=object)
 
-    return archives.select("path").repartition("path").mapInPandas(read, RECORDS)
+    # An explicit number keeps Spark from merging the few short rows, each of which is a whole archive, into one task.
+    return archives.select("path").repartition(max(1, archives.count()), "path").mapInPandas(read, RECORDS)
 
 
 def with_first_capture(pages: DataFrame, least_bytes: int = 100, page_id: str = "page_id", page: str = "html") -> DataFrame:
