@@ -1,96 +1,73 @@
-"""Ranks and quantiles over keyed groups.
-
-Both are written once here so every operator shares the same tie rule and
-the same plan shape.
+"""Ranks and quantiles over keyed groups of any size.
+
+Both come from one small idea: count the rows of each distinct value, then add
+the counts up in value order.  ``value_ranks`` does this without ever sorting a
+group in one task.  Values fall into bands of nearly equal size on a log scale,
+so a band boundary needs no look at the data; counts are added up inside each
+band, and the bands of a group, whose number has a fixed limit, are added up in
+turn.  A value that a third of all rows share is one row of that table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .grouping import join_groups
 
-# Groups above this many rows are ranked by the range-partitioned method.
-RANGE_RANK_MIN_GROUP = 2_000_000
+# Bands per factor e of magnitude; neighbours differ by about a thousandth.
+BANDS = 1024
+# Above every band number of a double's magnitude, whose logarithm lies within +-746.
+BAND_OFFSET = 750.0 * BANDS
 
 
-def with_average_rank(
-    df: DataFrame, by: Sequence[str], value: str, out: str, method: str = "auto"
-) -> DataFrame:
-    """Add ``out``: the ascending rank of ``value`` within ``by``, ties sharing their mean rank.
+def value_band(value: Column) -> Column:
+    """A number that never falls as ``value`` rises: one of a fixed set, whatever the data."""
+    x = value.cast("double")
+    magnitude = F.rint(F.ln(F.abs(x)) * BANDS) + BAND_OFFSET
+    return F.when(x > 0, magnitude).when(x < 0, -magnitude).when(x == 0, F.lit(0.0)).otherwise(F.lit(float("-inf")))
 
-    NULL values get a NULL rank and do not count.  Two plans give the same
-    ranks:
 
-    * ``window``: ``rank()`` over a window per group, plus half the number of
-      other rows tied with it (a RANGE frame of width 0 on the same window, so
-      one shuffle and one sort serve both).  A group is sorted in one task.
-    * ``range``: the rows are range-partitioned on ``(by, value)`` so a large
-      group spreads over many tasks; each task ranks its slice, and a small
-      table of per-task group counts supplies each slice's offset.  Equal
-      ``(by, value)`` keys always land in the same task, so ties stay whole.
+def value_ranks(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Per group and distinct value: rows with it, rows below it, and present rows in the group.
 
-    ``auto`` picks ``range`` when the largest group exceeds
-    ``RANGE_RANK_MIN_GROUP`` rows (one extra counting aggregate).
+    Returns ``(by..., value, _same, _below, _n)``.  NULL values have one row per
+    group with ``_same`` 0 and count for nobody.  NaN sorts above all numbers.
     """
-    if method == "auto":
-        biggest = df.filter(F.col(value).isNotNull()).groupBy(*by).count().agg(F.max("count")).first()[0]
-        method = "range" if (biggest or 0) > RANGE_RANK_MIN_GROUP else "window"
-    if method == "range":
-        return _range_average_rank(df, by, value, out)
-    present = F.col(value).isNotNull()
-    w = Window.partitionBy(*by).orderBy(F.col(value).asc_nulls_last())
-    ties = F.count(F.lit(1)).over(w.rangeBetween(0, 0))
-    avg_rank = F.rank().over(w).cast("double") + (ties.cast("double") - 1.0) / 2.0
-    return df.withColumn(out, F.when(present, avg_rank))
-
-
-def _range_average_rank(df: DataFrame, by: Sequence[str], value: str, out: str, n_parts: int | None = None) -> DataFrame:
-    import pandas as pd
-    from pyspark import TaskContext
-    from pyspark.sql import types as T
-
-    from .shipping import ship_package
-
-    ship_package()
-    spark = df.sparkSession
-    n = n_parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = list(by)
-    present = df.filter(F.col(value).isNotNull()).repartitionByRange(n, *keys, value)
-    schema = T.StructType(
-        list(present.schema.fields)
-        + [
-            T.StructField("_pid", T.IntegerType()),
-            T.StructField("_below", T.LongType()),
-            T.StructField("_ties", T.LongType()),
-        ]
+    counts = df.groupBy(*by, value).agg(F.count(value).alias("_same")).withColumn("_band", value_band(F.col(value)))
+    lower = Window.partitionBy(*by, "_band").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    inside = counts.withColumn("_lower", F.coalesce(F.sum("_same").over(lower), F.lit(0)))
+    # At most a fixed number of bands per group, so these windows stay small.
+    group = Window.partitionBy(*by)
+    before = group.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = counts.groupBy(*by, "_band").agg(F.sum("_same").alias("_in_band")).select(
+        *by, "_band", F.coalesce(F.sum("_in_band").over(before), F.lit(0)).alias("_before"),
+        F.sum("_in_band").over(group).alias("_n"),
     )
+    return join_groups(inside, bands, [*by, "_band"]).select(
+        *by, value, "_same", (F.col("_before") + F.col("_lower")).alias("_below"), "_n"
+    )
+
 
-    def local_ranks(batches):
-        pid = TaskContext.get().partitionId()
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        grouped = pdf.groupby(keys, sort=False, dropna=False)[value] if keys else pdf[value]
-        low = grouped.rank(method="min")
-        ties = pdf.groupby(keys + [value], sort=False, dropna=False)[value].transform("size")
-        pdf["_pid"] = pid
-        pdf["_below"] = (low - 1).astype("int64")
-        pdf["_ties"] = ties.astype("int64")
-        yield pdf
-
-    local = present.mapInPandas(local_ranks, schema).cache()
-    counts = local.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
-    ranked = local.join(F.broadcast(offsets), ["_pid", *keys]).withColumn(
-        out, (F.col("_offset") + F.col("_below")).cast("double") + (F.col("_ties").cast("double") + 1.0) / 2.0
-    ).drop("_pid", "_below", "_ties", "_offset")
-    missing = df.filter(F.col(value).isNull()).withColumn(out, F.lit(None).cast("double"))
-    return ranked.unionByName(missing)
+def average_rank() -> Column:
+    """The mean rank of the rows that share a value, from the columns of ``value_ranks``."""
+    return F.when(F.col("_same") > 0, F.col("_below") + (F.col("_same") + 1.0) / 2.0)
+
+
+def with_average_ranks(df: DataFrame, by: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    """Add the ascending rank of each column of ``columns`` within ``by`` under its new name.
+
+    Ties share their mean rank.  NULL values get a NULL rank and do not count.
+    ``df`` is read once per column and once more, so cut its lineage first when
+    it is costly.
+    """
+    out = df
+    for value, name in columns.items():
+        ranks = value_ranks(df, by, value).select(*by, value, average_rank().alias(name))
+        out = join_groups(out, ranks, [*by, value])
+    return out
 
 
 def exact_quantiles(
@@ -104,13 +81,27 @@ def exact_quantiles(
 
     The quantile at ``q`` sits at position ``q * (n - 1)`` of the sorted
     non-NULL values, interpolating between neighbours.  Returns ``keys``,
-    ``n`` and ``out``, an array aligned with ``probs`` (NULL when ``n`` is 0).
-    The aggregate is partial: each task sends a value-count map per group.
+    ``n`` and ``out``, an array aligned with ``probs`` (of NULLs when ``n`` is 0).
     """
-    return long_df.groupBy(*keys).agg(
-        F.count(value).alias("n"),
-        F.percentile(F.col(value), F.array(*[F.lit(float(p)) for p in probs])).alias(out),
-    )
+    ranks = value_ranks(long_df, keys, value)
+
+    def value_at(position: Column) -> Column:
+        # The value at a position is the greatest one with no more rows below it.
+        return F.max(F.when((F.col("_same") > 0) & (F.col("_below") <= position), F.col(value)))
+
+    ends = []
+    for i, p in enumerate(probs):
+        position = F.lit(float(p)) * (F.col("_n") - 1)
+        ends += [value_at(F.floor(position)).alias(f"_lo{i}"), value_at(F.ceil(position)).alias(f"_hi{i}")]
+    found = ranks.groupBy(*keys).agg(F.max("_n").alias("n"), *ends)
+
+    def between(i: int, p: float) -> Column:
+        position = F.lit(float(p)) * (F.col("n") - 1)
+        share = position - F.floor(position)
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        return F.when(lo == hi, lo).otherwise((1 - share) * lo + share * hi)
+
+    return found.select(*keys, "n", F.array(*[between(i, p) for i, p in enumerate(probs)]).alias(out))
 
 
 def approx_quantiles(

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.moments import pairwise_moments, with_pearson
-from ..functions.ranking import with_average_rank
+from ..functions.ranking import with_average_ranks
+from ..session import cut_lineage
 
 
 def column_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
@@ -33,13 +34,12 @@ def pearson_matrix(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
 def rank_columns(df: DataFrame, row_key: Sequence[str], columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Replace each column by its average rank within ``by`` (NULL stays NULL).
 
-    Ranks are computed in long form, one window per ``(by, column)``, then
-    pivoted back to one row per ``row_key``.
+    Ranks are computed in long form, then pivoted back to one row per ``row_key``.
     """
-    long = df.select(*by, *row_key, *[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
+    long = cut_lineage(df.select(*by, *row_key, *[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
         [*by, *row_key], list(columns), "feature", "value"
-    ).filter(F.col("value").isNotNull())
-    ranked = with_average_rank(long, [*by, "feature"], "value", "rank")
+    ).filter(F.col("value").isNotNull()))
+    ranked = with_average_ranks(long, [*by, "feature"], {"value": "rank"})
     wide = ranked.groupBy(*by, *row_key).pivot("feature", list(columns)).agg(F.first("rank"))
     return wide
 

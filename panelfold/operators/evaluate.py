@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import guarded_corr
-from ..functions.ranking import with_average_rank
+from ..functions.ranking import with_average_ranks
+from ..session import cut_lineage
 from ..spec import TIME
 
 
@@ -48,11 +49,11 @@ def rank_correlation(
 
     Both sides are ranked within the group (average ranks for ties), then
     Pearson's correlation of the ranks is taken; NULL below ``min_rows`` pairs
-    or when either side is constant.  The ranks and the aggregate share one
-    hash partitioning on ``by``.
+    or when either side is constant.  The pairs are materialised once, because
+    both ranks read them.
     """
-    pairs = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
-    ranked = with_average_rank(with_average_rank(pairs, by, x, "_rx"), by, y, "_ry")
+    pairs = cut_lineage(df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*by, x, y))
+    ranked = with_average_ranks(pairs, by, {x: "_rx", y: "_ry"})
     agg = ranked.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.var_pop("_rx").alias("_vx"),

@@ -1,8 +1,8 @@
 """Long-short portfolios from cross-sectional forecasts.
 
-Weights are computed per ``by`` group (model and month by default) with
-window aggregates, so every model and month shares one plan: one shuffle on
-the group keys, one sort for the ranks.
+Weights are computed per ``by`` group (model and month by default).  Every
+model and month shares one plan of grouped sums and joins, so a month of any
+size spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -13,12 +13,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import clip
-from ..functions.ranking import with_average_rank
+from ..functions.grouping import join_groups, with_totals
+from ..functions.ranking import average_rank, value_ranks
+from ..session import cut_lineage
 from ..spec import TIME
 
 BY = ("model", TIME)
 
 
+def _weights_by_value(scored: DataFrame, by: Sequence[str], pred: str) -> DataFrame:
+    """Per group and distinct forecast: its centred rank ``_c`` and the rows that share it, ``_same``.
+
+    Rank weights depend on a forecast only through this table, so the caps and
+    totals are worked out on it and the rows are joined once.
+    """
+    ranks = value_ranks(scored, by, pred).filter(F.col("_same") > 0)
+    return cut_lineage(ranks.select(*by, pred, "_same", (average_rank() - (F.col("_n") + 1.0) / 2.0).alias("_c")))
+
+
 def rank_weights(
     scored: DataFrame,
     by: Sequence[str] = BY,
@@ -30,25 +42,33 @@ def rank_weights(
 
     Per group: ``w0 = rank - (n+1)/2``; ``w1 = w0 / (sum|w0| + eps)``;
     ``w2 = clip(w1, -max_w, max_w)``; ``weight = w2 / (sum|w2| + eps)``.
-    Any increasing transform of ``pred`` leaves the weights unchanged.
+    Any increasing transform of ``pred`` leaves the weights unchanged.  A
+    missing forecast has no weight.
     """
-    g = Window.partitionBy(*by)
-    ranked = with_average_rank(scored, by, pred, "_r")
-    n = F.count(F.col(pred)).over(g).cast("double")
-    w0 = F.col("_r") - (n + 1.0) / 2.0
-    out = ranked.withColumn("_w0", w0)
-    out = out.withColumn("_w1", F.col("_w0") / (F.sum(F.abs("_w0")).over(g) + eps))
-    out = out.withColumn("_w2", clip("_w1", F.lit(-max_w), F.lit(max_w)))
-    out = out.withColumn("weight", F.col("_w2") / (F.sum(F.abs("_w2")).over(g) + eps))
-    return out.drop("_r", "_w0", "_w1", "_w2")
+    values = with_totals(_weights_by_value(scored, by, pred), by, _gross=F.sum(F.col("_same") * F.abs("_c")))
+    capped = values.withColumn("_w", clip(F.col("_c") / (F.col("_gross") + eps), F.lit(-max_w), F.lit(max_w)))
+    capped = with_totals(capped, by, _capped=F.sum(F.col("_same") * F.abs("_w")))
+    weights = capped.select(*by, pred, (F.col("_w") / (F.col("_capped") + eps)).alias("weight"))
+    return join_groups(scored, weights, [*by, pred], "left")
 
 
 def demeaned_weights(scored: DataFrame, by: Sequence[str] = BY, pred: str = "pred") -> DataFrame:
     """``(pred - mean) / sum|pred - mean|`` per group; all 0 when that sum is 0."""
-    g = Window.partitionBy(*by)
-    out = scored.withColumn("_d", F.col(pred) - F.avg(pred).over(g))
-    gross = F.sum(F.abs("_d")).over(g)
-    return out.withColumn("weight", F.when(gross > 0, F.col("_d") / gross).otherwise(F.lit(0.0))).drop("_d")
+    out = with_totals(scored, by, _mean=F.avg(pred)).withColumn("_d", F.col(pred) - F.col("_mean"))
+    out = with_totals(out, by, _gross=F.sum(F.abs("_d")))
+    weight = F.when(F.col("_gross") > 0, F.col("_d") / F.col("_gross")).otherwise(F.lit(0.0))
+    return out.withColumn("weight", weight).drop("_mean", "_d", "_gross")
+
+
+def _halve_legs(values: DataFrame, by: Sequence[str], column: str, out: str) -> DataFrame:
+    """Scale the positive and the negative side of ``column`` to an absolute sum of 0.5 each."""
+    x, same = F.col(column), F.col("_same")
+    legs = with_totals(
+        values, by, _long=F.sum(F.when(x > 0, same * x).otherwise(0.0)), _short=F.sum(F.when(x < 0, -same * x).otherwise(0.0))
+    )
+    scaled = F.when(x > 0, 0.5 * x / F.col("_long")).when(x < 0, 0.5 * x / F.col("_short")).otherwise(F.lit(0.0))
+    both = (F.col("_long") > 0) & (F.col("_short") > 0)
+    return legs.withColumn(out, F.when(both, scaled).otherwise(F.lit(0.0))).drop("_long", "_short")
 
 
 def balanced_weights(
@@ -59,30 +79,10 @@ def balanced_weights(
     ``c = rank - (n+1)/2``; each leg scaled to an absolute sum of 0.5, clipped
     to ``+-max_w``, then rescaled to 0.5.  All 0 when either leg is empty.
     """
-    g = Window.partitionBy(*by)
-    ranked = with_average_rank(scored, by, pred, "_r")
-    n = F.count(F.col(pred)).over(g).cast("double")
-    out = ranked.withColumn("_c", F.col("_r") - (n + 1.0) / 2.0)
-    pos = F.sum(F.when(F.col("_c") > 0, F.col("_c")).otherwise(0.0)).over(g)
-    neg = F.sum(F.when(F.col("_c") < 0, -F.col("_c")).otherwise(0.0)).over(g)
-    out = out.withColumn("_pos", pos).withColumn("_neg", neg)
-    scaled = (
-        F.when(F.col("_c") > 0, 0.5 * F.col("_c") / F.col("_pos"))
-        .when(F.col("_c") < 0, 0.5 * F.col("_c") / F.col("_neg"))
-        .otherwise(F.lit(0.0))
-    )
-    out = out.withColumn("_s", F.when((F.col("_pos") > 0) & (F.col("_neg") > 0), scaled).otherwise(F.lit(0.0)))
-    out = out.withColumn("_k", clip("_s", F.lit(-max_w), F.lit(max_w)))
-    pos2 = F.sum(F.when(F.col("_k") > 0, F.col("_k")).otherwise(0.0)).over(g)
-    neg2 = F.sum(F.when(F.col("_k") < 0, -F.col("_k")).otherwise(0.0)).over(g)
-    out = out.withColumn("_pos2", pos2).withColumn("_neg2", neg2)
-    out = out.withColumn(
-        "weight",
-        F.when(F.col("_k") > 0, 0.5 * F.col("_k") / F.col("_pos2"))
-        .when(F.col("_k") < 0, 0.5 * F.col("_k") / F.col("_neg2"))
-        .otherwise(F.lit(0.0)),
-    )
-    return out.drop("_r", "_c", "_pos", "_neg", "_s", "_k", "_pos2", "_neg2")
+    values = _halve_legs(_weights_by_value(scored, by, pred), by, "_c", "_s")
+    values = values.withColumn("_k", clip("_s", F.lit(-max_w), F.lit(max_w)))
+    weights = _halve_legs(values, by, "_k", "weight").select(*by, pred, "weight")
+    return join_groups(scored, weights, [*by, pred], "left").withColumn("weight", F.coalesce("weight", F.lit(0.0)))
 
 
 def portfolio_returns(weighted: DataFrame, by: Sequence[str] = BY, target: str = "y") -> DataFrame:

@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from panelfold.functions.ranking import exact_quantiles, with_average_ranks
 from panelfold.operators import evaluate as ev
 from panelfold.operators import portfolio as pf
 
@@ -86,17 +89,28 @@ def test_oos_r2_of_the_null_forecast_is_zero(spark):
     assert ev.oos_r2(df, F.col("y")).first()["r2"] is None
 
 
-def test_range_partitioned_ranks_equal_window_ranks(spark):
-    """The skew-safe rank plan gives the window plan's ranks, ties and NULLs included."""
-    from panelfold.functions.ranking import with_average_rank
-
-    rows = [("g1" if i % 5 else "g2", i, float(i % 13) if i % 17 else None) for i in range(600)]
-    rows += [("g3", 1000 + i, 4.0) for i in range(50)]  # one group made of a single tied value
+def test_ranks_and_quantiles_match_pandas(spark):
+    """Ties, NULLs, both signs, tiny and huge values, a NULL group and one very common value."""
+    rng = np.random.default_rng(3)
+    rows = [("a", i, float(v)) for i, v in enumerate(rng.normal(0, 1e-6, 300).round(8))]
+    rows += [("b", 1000 + i, float(v)) for i, v in enumerate(np.sinh(rng.normal(0, 20, 200)))]
+    rows += [("b", 2000 + i, 0.0) for i in range(400)] + [("b", 3000 + i, None) for i in range(5)]
+    rows += [(None, 4000 + i, float(i % 3)) for i in range(10)] + [("none", 5000, None)]
     df = spark.createDataFrame(rows, "g string, id long, v double")
-    a = {r["id"]: r["r"] for r in with_average_rank(df, ["g"], "v", "r", method="window").collect()}
-    b = {r["id"]: r["r"] for r in with_average_rank(df, ["g"], "v", "r", method="range").collect()}
-    assert a.keys() == b.keys()
-    assert all((a[k] is None and b[k] is None) or a[k] == pytest.approx(b[k]) for k in a)
+    want = pd.DataFrame(rows, columns=["g", "id", "v"]).astype({"v": float})
+    want["r"] = want.groupby("g", dropna=False)["v"].rank()
+    got = with_average_ranks(df, ["g"], {"v": "r"}).toPandas().set_index("id")["r"].astype(float)
+    pd.testing.assert_series_equal(got.sort_index(), want.set_index("id")["r"].sort_index(), check_names=False)
+
+    probs = [0.0, 0.01, 0.5, 0.99, 1.0]
+    found = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs).collect()}
+    for g, part in want.groupby("g", dropna=False):
+        row = found[None if pd.isna(g) else g]
+        assert row["n"] == part["v"].count()
+        if row["n"]:
+            assert row["q"] == pytest.approx(part["v"].quantile(probs).tolist(), rel=1e-12)
+        else:
+            assert row["q"] == [None] * len(probs)
 
 
 def test_cumulative_return_compounds(spark):
