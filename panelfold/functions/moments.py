@@ -138,7 +138,9 @@ def with_pearson(m: DataFrame, out: str = "corr", constant_value: float | None =
     (exactly: its minimum equals its maximum over the pair's rows).
     """
     constant = (F.col("min_a") == F.col("max_a")) | (F.col("min_b") == F.col("max_b"))
-    r = F.col("cxy") / F.sqrt(F.col("cxx") * F.col("cyy"))
+    # Rounding can leave a variance at or below zero; such a side is constant too.
+    constant = constant | (F.col("cxx") <= 0) | (F.col("cyy") <= 0)
+    r = F.try_divide(F.col("cxy"), F.sqrt(F.col("cxx") * F.col("cyy")))
     r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
     const = F.lit(constant_value).cast("double")
     value = F.when(F.col("n") < 2, F.lit(None).cast("double")).when(constant, const).otherwise(r)

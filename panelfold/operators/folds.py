@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from ..spec import ID, TARGET, TIME
 
-# Window-month tables above this many rows are joined by shuffle, not broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def split_label(bounds: Mapping[str, tuple], time: str = TIME) -> Column:
     """The split whose inclusive ``[start, end]`` range holds ``time``; NULL if none."""
@@ -132,21 +129,12 @@ def window_months(windows: DataFrame, cal: DataFrame, keys: Sequence[str] = ("ru
     return train.unionByName(test).join(F.broadcast(cal), "pos").select(*keys, time, "role")
 
 
-def assign_windows(
-    rows: DataFrame,
-    wmonths: DataFrame,
-    time: str = TIME,
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
+def assign_windows(rows: DataFrame, wmonths: DataFrame, time: str = TIME) -> DataFrame:
     """Attach each row to every window holding its month, as ``train`` or ``test``.
 
-    An equi-join on the month.  The window-month table is broadcast when its
-    row count (which depends on the calendar and configuration only) is
-    under ``broadcast_limit``; otherwise Spark shuffles both sides.
+    An equi-join on the month; Spark broadcasts the window-month table when it is small.
     """
-    small = wmonths.count() <= broadcast_limit
-    side = F.broadcast(wmonths) if small else wmonths
-    return rows.join(side, time)
+    return rows.join(wmonths, time)
 
 
 def expanding_windows(rows: DataFrame, test_years: Sequence[int], time: str = TIME) -> DataFrame:

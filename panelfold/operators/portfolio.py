@@ -35,7 +35,7 @@ def rank_weights(
     scored: DataFrame,
     by: Sequence[str] = BY,
     pred: str = "pred",
-    max_w: float = 0.05,
+    max_w: float | str = 0.05,
     eps: float = 1e-8,
 ) -> DataFrame:
     """Capped rank weights.
@@ -43,10 +43,11 @@ def rank_weights(
     Per group: ``w0 = rank - (n+1)/2``; ``w1 = w0 / (sum|w0| + eps)``;
     ``w2 = clip(w1, -max_w, max_w)``; ``weight = w2 / (sum|w2| + eps)``.
     Any increasing transform of ``pred`` leaves the weights unchanged.  A
-    missing forecast has no weight.
+    missing forecast has no weight.  ``max_w`` is a number or one of ``by``.
     """
+    cap = F.col(max_w) if isinstance(max_w, str) else F.lit(max_w)
     values = with_totals(_weights_by_value(scored, by, pred), by, _gross=F.sum(F.col("_same") * F.abs("_c")))
-    capped = values.withColumn("_w", clip(F.col("_c") / (F.col("_gross") + eps), F.lit(-max_w), F.lit(max_w)))
+    capped = values.withColumn("_w", clip(F.col("_c") / (F.col("_gross") + eps), -cap, cap))
     capped = with_totals(capped, by, _capped=F.sum(F.col("_same") * F.abs("_w")))
     weights = capped.select(*by, pred, (F.col("_w") / (F.col("_capped") + eps)).alias("weight"))
     return join_groups(scored, weights, [*by, pred], "left")

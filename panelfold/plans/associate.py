@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import association as assoc
 from ..operators import selection
+from ..session import cut_lineage
 from ..spec import CATEGORICALS, FEATURES, ID, TIME
 from . import inputs
 
@@ -24,11 +25,11 @@ def correlation_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cramers_v_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assoc.cramers_v(inputs.train_panel(spark, data_dir), CATEGORICALS)
+    return assoc.cramers_v(inputs.train_panel(spark, data_dir, CATEGORICALS), CATEGORICALS)
 
 
 def spearman_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = assoc.spearman_matrix(inputs.train_panel(spark, data_dir), [ID, TIME], FEATURES)
+    m = assoc.spearman_matrix(inputs.train_panel(spark, data_dir, FEATURES), [ID, TIME], FEATURES)
     return m.select(F.col("a").alias("feature_a"), F.col("b").alias("feature_b"), "rho")
 
 
@@ -37,7 +38,7 @@ DATE_AS_NUMBER = "eom"
 
 def association_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """55 x 55 mixed-type association over features, the date (as days) and the codes."""
-    train = inputs.train_panel(spark, data_dir)
+    train = cut_lineage(inputs.train_panel(spark, data_dir, [*FEATURES, *CATEGORICALS]))
     first = train.agg(F.min(TIME)).first()[0]
     numbers = list(FEATURES) + [DATE_AS_NUMBER]
     data = train.withColumn(DATE_AS_NUMBER, F.datediff(F.col(TIME), F.lit(first)).cast("double"))

@@ -52,10 +52,10 @@ def panel_between(spark: SparkSession, data_dir: str, start, end, columns=None)
     return current_panel(raw, columns).filter((F.col(TIME) >= F.lit(start)) & (F.col(TIME) <= F.lit(end)))
 
 
-def train_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current panel rows in the train split, NULL targets included."""
+def train_panel(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """Current panel rows in the train split, NULL targets included, optionally only some columns."""
     start, end = split_bounds(spark, data_dir)["train"]
-    return panel_between(spark, data_dir, start, end)
+    return panel_between(spark, data_dir, start, end, columns)
 
 
 def train_target_mean(spark: SparkSession, data_dir: str) -> float | None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import signed_log
 from ..operators import encode, folds, preprocess, profile
-from ..session import output_dir
+from ..session import cut_lineage, output_dir
 from ..sources.tables import backtest_runs, feature_catalog, split_bounds, split_plan, table_path
 from ..spec import COUNTRY, FEATURES, ID, SIZE_GROUP, TARGET, TIME
 from . import inputs
@@ -25,13 +25,13 @@ def temporal_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label rows train, valid or test and write the panel partitioned by split."""
     out = output_dir(spark, "panel_by_split", data_dir)
     labelled = labelled_panel(spark, data_dir)
-    labelled.repartition("split", TIME).write.mode("overwrite").partitionBy("split").parquet(out)
+    labelled.repartitionByRange(TIME, ID).write.mode("overwrite").partitionBy("split").parquet(out)
     return spark.read.parquet(out).select(ID, TIME, "split")
 
 
 def panel_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     bounds = split_bounds(spark, data_dir)
-    labelled = inputs.panel(spark, data_dir).withColumn("split", folds.split_label(bounds))
+    labelled = inputs.panel(spark, data_dir, [TARGET]).withColumn("split", folds.split_label(bounds))
     return profile.panel_profile(labelled, list(bounds))
 
 
@@ -96,7 +96,8 @@ def assign_windows_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    return preprocess.to_long(inputs.train_panel(spark, data_dir), [], FEATURES)
+    """Feature values of the train split in long form, materialised because every fit reads them more than once."""
+    return cut_lineage(preprocess.to_long(inputs.train_panel(spark, data_dir, FEATURES), [], FEATURES))
 
 
 def impute_median_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +146,8 @@ def skew_report_job(spark: SparkSession, data_dir: str, top: int = 10) -> DataFr
 
 
 def one_hot_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = inputs.panel(spark, data_dir)
-    train = inputs.train_panel(spark, data_dir)
+    panel = inputs.panel(spark, data_dir, [COUNTRY, SIZE_GROUP])
+    train = inputs.train_panel(spark, data_dir, [COUNTRY, SIZE_GROUP])
     vocab = encode.one_hot_vocabulary(train, [COUNTRY, SIZE_GROUP])
     return encode.one_hot_long(panel, [ID, TIME], vocab)
 
@@ -156,11 +157,11 @@ INTERACTION_FEATURES = ("be_me", "gp_at", "ret_12_1", "ivol_ff3_21d")
 
 
 def interactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encode.interactions(inputs.panel(spark, data_dir), [ID, TIME], INTERACTION_FEATURES)
+    return encode.interactions(inputs.panel(spark, data_dir, INTERACTION_FEATURES), [ID, TIME], INTERACTION_FEATURES)
 
 
 def log_size_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encode.log_size(inputs.panel(spark, data_dir)).select(ID, TIME, "log_me")
+    return encode.log_size(inputs.panel(spark, data_dir, ["me"])).select(ID, TIME, "log_me")
 
 
 # ---- prepared datasets ----------------------------------------------------------
@@ -184,7 +185,7 @@ def prepare_dataset(
     params = preprocess.fit_preprocess(train, FEATURES, (), config, overrides).cache()
     prepared = preprocess.apply_preprocess(labelled, params, FEATURES, (), config.order)
     data_path = os.path.join(out_dir, "data")
-    prepared.repartition("split", TIME).write.mode("overwrite").partitionBy("split").parquet(data_path)
+    prepared.repartitionByRange(TIME, ID).write.mode("overwrite").partitionBy("split").parquet(data_path)
     params.coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, "params"))
     result = spark.read.parquet(data_path).select("split", ID, TIME, TARGET, *FEATURES)
     counts = {r["split"]: r["n"] for r in result.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}

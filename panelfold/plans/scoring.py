@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import evaluate as ev
 from ..operators import portfolio as pf
-from ..session import output_dir
+from ..session import cut_lineage, output_dir
 from ..sources.results import write_wide_csv
 from ..spec import ID, TARGET, TIME
 from . import inputs
@@ -15,21 +15,26 @@ from . import inputs
 WEIGHT_COLUMNS = ("model", ID, TIME, "weight")
 
 
+def scored_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current forecasts with their target, materialised for the several reads that follow."""
+    return cut_lineage(inputs.scored(spark, data_dir))
+
+
 def rank_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.rank_weights(inputs.scored(spark, data_dir)).select(*WEIGHT_COLUMNS)
+    return pf.rank_weights(scored_once(spark, data_dir)).select(*WEIGHT_COLUMNS)
 
 
 def demeaned_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.demeaned_weights(inputs.scored(spark, data_dir)).select(*WEIGHT_COLUMNS)
+    return pf.demeaned_weights(scored_once(spark, data_dir)).select(*WEIGHT_COLUMNS)
 
 
 def balanced_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.balanced_weights(inputs.scored(spark, data_dir)).select(*WEIGHT_COLUMNS)
+    return pf.balanced_weights(scored_once(spark, data_dir)).select(*WEIGHT_COLUMNS)
 
 
-def model_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_returns(spark: SparkSession, data_dir: str, scored: DataFrame | None = None) -> DataFrame:
     """Monthly rank-weighted long-short return per model: ``model, eom, n, ret``."""
-    return pf.portfolio_returns(pf.rank_weights(inputs.scored(spark, data_dir)))
+    return pf.portfolio_returns(pf.rank_weights(scored or scored_once(spark, data_dir)))
 
 
 def portfolio_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +45,10 @@ def market_benchmark_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.market_benchmark(inputs.panel(spark, data_dir, [TARGET]), TARGET).select(TIME, "n", "ret")
 
 
-def return_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model returns plus the market over the months the models cover."""
+def return_series(spark: SparkSession, data_dir: str, scored: DataFrame | None = None) -> DataFrame:
+    """Model returns plus the market over the months the models cover; ``scored`` spares building the pairs."""
     market = pf.market_benchmark(inputs.panel(spark, data_dir, [TARGET]), TARGET)
-    return pf.with_market(model_returns(spark, data_dir), market)
+    return pf.with_market(model_returns(spark, data_dir, scored), market)
 
 
 def cumulative_return_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,11 +86,11 @@ def ic_newey_west_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_scoreboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per submitted model, plus ``market``: R-squared, returns, Sharpe and IC strength."""
-    scored = inputs.scored(spark, data_dir)
+    scored = scored_once(spark, data_dir)
     m = inputs.train_target_mean(spark, data_dir)
     r2 = ev.oos_r2(scored, F.lit(m).cast("double")).select("model", "r2")
-    perf = pf.annualized_performance(return_series(spark, data_dir)).select("model", "ann_ret", "ann_vol", "sharpe")
-    ics = ev.rank_ic(scored)
+    perf = pf.annualized_performance(return_series(spark, data_dir, scored)).select("model", "ann_ret", "ann_vol", "sharpe")
+    ics = cut_lineage(ev.rank_ic(scored))
     summ = ev.ic_summary(ics).select("model", "ic_mean", F.col("t_stat").alias("ic_t"))
     nw = ev.newey_west_t(ics, ["model"], TIME, "ic").select("model", F.col("t_nw").alias("ic_t_nw"))
     models = inputs.forecasts(spark, data_dir).select("model").distinct().unionByName(
@@ -119,7 +124,7 @@ def entity_mean_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..sources.tables import split_bounds
 
     bounds = split_bounds(spark, data_dir)
-    panel = inputs.panel(spark, data_dir)
+    panel = inputs.panel(spark, data_dir, [TARGET])
     train = panel.filter(inputs.split_filter(bounds, "train"))
     rows = panel.filter(inputs.split_filter(bounds, "valid") | inputs.split_filter(bounds, "test"))
     return entity_mean_forecast(train, rows).select(ID, TIME, "pred")
