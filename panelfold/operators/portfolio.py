@@ -16,7 +16,7 @@ from ..functions.columns import clip
 from ..functions.grouping import join_groups, with_totals
 from ..functions.ranking import average_rank, value_ranks
 from ..session import cut_lineage
-from ..spec import TIME
+from ..spec import ID, TIME
 
 BY = ("model", TIME)
 
@@ -93,6 +93,25 @@ def portfolio_returns(weighted: DataFrame, by: Sequence[str] = BY, target: str =
     )
 
 
+def traded_volume(weighted: DataFrame, series: str = "model", key: str = ID, time: str = TIME) -> DataFrame:
+    """Per series and month: the sum over firms of the change in weight since the series' preceding month.
+
+    A firm without a weight in one of the two months counts as 0 there, and
+    before the first month all weights are 0.  Every weight is sent to its own
+    month and, with a minus sign, to the next one, so no firm history is sorted.
+    """
+    order = Window.partitionBy(series).orderBy(time)
+    held = weighted.filter(F.col("weight").isNotNull())
+    # One row per series and month, so the window is bounded by the calendar.
+    months = held.select(series, time).distinct().withColumn("_next", F.lead(time).over(order))
+    now = held.select(series, time, key, "weight")
+    then = held.join(months, [series, time]).filter(F.col("_next").isNotNull()).select(
+        series, F.col("_next").alias(time), key, (-F.col("weight")).alias("weight")
+    )
+    changes = now.unionByName(then).groupBy(series, time, key).agg(F.abs(F.sum("weight")).alias("_change"))
+    return changes.groupBy(series, time).agg(F.sum("_change").alias("traded"))
+
+
 def market_benchmark(panel: DataFrame, target: str, time: str = TIME) -> DataFrame:
     """Equal-weighted mean target per month with at least one target."""
     return (

@@ -52,7 +52,8 @@ def fit_median(long: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def fit_skewness(long: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Bias-corrected skewness per ``(by, feature)``: NULL below 3 values, 0 when constant."""
     agg = long.groupBy(*by, "feature").agg(
-        F.count("value").alias("n"), F.skewness("value").alias("_g1"), F.stddev_pop("value").alias("_sd")
+        F.count("value").alias("n"), F.skewness("value").alias("_g1"),
+        F.when(F.min("value") == F.max("value"), 0.0).otherwise(F.stddev_pop("value")).alias("_sd"),
     )
     return agg.select(*by, "feature", "n", bias_corrected_skewness(F.col("n"), F.col("_g1"), F.col("_sd")).alias("skewness"))
 
@@ -78,8 +79,15 @@ def fit_bounds(long: DataFrame, by: Sequence[str] = (), lower_q: float = 0.01, u
 
 
 def fit_moments(long: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Mean and population sd per ``(by, feature)``; an sd of 0 becomes 1."""
-    agg = long.groupBy(*by, "feature").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("_sd"))
+    """Mean and population sd per ``(by, feature)``; an sd of 0 becomes 1.
+
+    Equal values have an sd of exactly 0, where rounding could leave a tiny one.
+    """
+    constant = F.min("value") == F.max("value")
+    agg = long.groupBy(*by, "feature").agg(
+        F.when(constant, F.min("value")).otherwise(F.avg("value")).alias("mean"),
+        F.when(constant, 0.0).otherwise(F.stddev_pop("value")).alias("_sd"),
+    )
     return agg.select(
         *by, "feature", "mean", F.when(F.col("_sd") == 0, F.lit(1.0)).otherwise(F.col("_sd")).alias("sd")
     )

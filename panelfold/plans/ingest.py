@@ -12,6 +12,7 @@ from ..session import cut_lineage, output_dir
 from ..sources import forecasts as fc
 from ..sources import panel as pn
 from ..sources.tables import table_path
+from ..sources.vendor import ingest_vendor_panel
 from ..spec import ID, LOADED_AT, PANEL_COLUMNS, TIME
 from . import inputs
 
@@ -76,3 +77,8 @@ def upsert_panel_loads_job(spark: SparkSession, data_dir: str, cutoff: dt.dateti
         .parquet(table)
     )
     return actions
+
+
+def ingest_vendor_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendor's text-typed loads as a typed current panel, written as a table."""
+    return ingest_vendor_panel(spark, table_path(data_dir, "vendor_months"), output_dir(spark, "vendor_panel", data_dir))

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import signed_log
+from ..functions.columns import clip, signed_log
 from ..operators import encode, folds, preprocess, profile
 from ..session import cut_lineage, output_dir
 from ..sources.tables import backtest_runs, feature_catalog, split_bounds, split_plan, table_path
@@ -133,11 +133,10 @@ def approx_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def skew_report_job(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """Top features by absolute skewness before and after a signed log of every feature."""
-    long = train_long(spark, data_dir).filter(F.col("value").isNotNull())
-    both = long.select("feature", F.lit("before").alias("stage"), "value").unionByName(
-        long.select("feature", F.lit("after").alias("stage"), signed_log("value").alias("value"))
+def _skew_stages(before: DataFrame, after: DataFrame, top: int) -> DataFrame:
+    """The ``top`` features by absolute skewness of the values ``before`` and ``after`` a treatment."""
+    both = before.select("feature", F.lit("before").alias("stage"), "value").unionByName(
+        after.select("feature", F.lit("after").alias("stage"), "value")
     )
     sk = preprocess.fit_skewness(both, ["stage"]).filter(F.col("skewness").isNotNull())
     w = Window.partitionBy("stage").orderBy(F.abs("skewness").desc(), F.col("feature"))
@@ -145,6 +144,19 @@ def skew_report_job(spark: SparkSession, data_dir: str, top: int = 10) -> DataFr
     return ranked.select("stage", "rank", "feature", "skewness")
 
 
+def skew_report_job(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Top features by absolute skewness before and after a signed log of every feature."""
+    long = train_long(spark, data_dir).filter(F.col("value").isNotNull())
+    return _skew_stages(long, long.withColumn("value", signed_log("value")), top)
+
+
+def skew_report_after_clip_job(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Top features by absolute skewness before and after clipping to the winsorizing bounds."""
+    long = train_long(spark, data_dir).filter(F.col("value").isNotNull())
+    clipped = long.join(preprocess.fit_bounds(long), "feature").withColumn("value", clip("value", F.col("lower"), F.col("upper")))
+    return _skew_stages(long, clipped, top)
+
+
 def one_hot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = inputs.panel(spark, data_dir, [COUNTRY, SIZE_GROUP])
     train = inputs.train_panel(spark, data_dir, [COUNTRY, SIZE_GROUP])

@@ -41,6 +41,16 @@ def portfolio_returns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_returns(spark, data_dir).select("model", TIME, "n", "ret")
 
 
+def portfolio_turnover_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each model's portfolio trades, and the trading cost that would consume its return."""
+    weighted = cut_lineage(pf.rank_weights(scored_once(spark, data_dir)))
+    monthly = pf.portfolio_returns(weighted).join(pf.traded_volume(weighted), ["model", TIME])
+    return monthly.groupBy("model").agg(
+        F.count(F.lit(1)).alias("n_months"), F.avg("traded").alias("turnover"), (12 * F.avg("ret")).alias("ann_ret"),
+        F.try_divide(F.avg("ret"), F.avg("traded")).alias("breakeven_cost"),
+    )
+
+
 def market_benchmark_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.market_benchmark(inputs.panel(spark, data_dir, [TARGET]), TARGET).select(TIME, "n", "ret")
 

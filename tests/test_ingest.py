@@ -74,3 +74,13 @@ def test_queries_match_duckdb(spark, data_root, folder):
     got = inputs.panel(spark, data_dir).drop("ingested_at").collect()
     want = [r[:-1] for r in con.execute(sql["ingest_panel"]).fetchall()]
     assert same([tuple(r) for r in got], want)
+
+
+def test_vendor_text_becomes_numbers_or_missing(spark):
+    from panelfold.sources.vendor import text_to_number
+
+    good = {" 1.5e+03 ": 1500.0, ".5": 0.5, "5.": 5.0, "-2E-1": -0.2, "\t+7\n": 7.0}
+    bad = ["12f", "2d", "3%", "1,234", "n/a", "-", "", ".", "NaN", "inf", "1e999", "1 2", None]
+    df = spark.createDataFrame([(t,) for t in [*good, *bad]], "t string")
+    got = {r["t"]: r["x"] for r in df.select("t", text_to_number(F.col("t")).alias("x")).collect()}
+    assert got == good | dict.fromkeys(bad)

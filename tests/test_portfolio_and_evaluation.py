@@ -118,3 +118,10 @@ def test_cumulative_return_compounds(spark):
     df = spark.createDataFrame([("m", dt.date(2020, i + 1, 28), r) for i, r in enumerate(rets)], "model string, eom date, ret double")
     got = [r["cum_ret"] for r in pf.cumulative_return(df).orderBy("eom").collect()]
     assert got == pytest.approx([0.1, 1.1 * 0.95 - 1, 1.1 * 0.95 * 1.02 - 1])
+
+
+def test_traded_volume_counts_entries_and_exits(spark):
+    d2 = dt.date(2020, 3, 31)  # the series skips February
+    rows = [("m", "a", D, 0.5), ("m", "b", D, -0.5), ("m", "b", d2, 0.5), ("m", "c", d2, -0.5), ("k", "a", d2, None)]
+    df = spark.createDataFrame(rows, "model string, id string, eom date, weight double")
+    assert {(r["model"], r["eom"]): r["traded"] for r in pf.traded_volume(df).collect()} == {("m", D): 1.0, ("m", d2): 2.0}

@@ -86,3 +86,11 @@ def test_too_short_calendar_is_an_error(spark):
     cal = folds.calendar(months(spark, 5))
     with pytest.raises(ValueError):
         folds.rolling_windows(cal, runs(spark, 4, 2, 2))
+
+
+def test_equal_values_have_no_spread(spark):
+    """Sums of 0.1 round, which must not leave a tiny sd that blows up later rows."""
+    long = spark.createDataFrame([("f", 0.1)] * 7, "feature string, value double").repartition(3)
+    row = preprocess.fit_moments(long).first()
+    assert (row["mean"], row["sd"]) == (0.1, 1.0)
+    assert preprocess.fit_skewness(long).first()["skewness"] == 0.0
