@@ -128,3 +128,15 @@ def test_ridge_grid_rows_without_alpha_are_left_out(spark, tmp_path):
         str(tmp_path / "hyper_grid.parquet")
     )
     assert ridge_settings(spark, str(tmp_path)) == [(1, 0.5, 0), (4, 2.0, 2)]
+
+
+def test_stored_fits_are_named_after_rows_and_settings(spark):
+    """A restart finds its fits in any row order; a changed value or setting gets new ones."""
+    from panelfold.plans.backtests import _fingerprint
+
+    rows = [(i, float(i)) for i in range(20)]
+    frame = lambda r: spark.createDataFrame(r, "id long, x double")
+    name = _fingerprint(frame(rows), [1, 0.5])
+    assert name == _fingerprint(frame(rows[::-1]).repartition(3), [1, 0.5])
+    assert name != _fingerprint(frame([*rows[:-1], (19, 19.5)]), [1, 0.5])
+    assert name != _fingerprint(frame(rows), [1, 0.6])
