@@ -216,6 +216,17 @@ def prepare_dataset(
     return result
 
 
+PARAMS_SCHEMA = (
+    "feature string, median double, all_missing boolean, log boolean, lower double, upper double, mean double, "
+    "sd double, skewness double"
+)
+
+
+def stored_params(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The parameters that ``prepare_dataset`` wrote under ``out_dir``, ready for ``apply_preprocess``."""
+    return spark.read.schema(PARAMS_SCHEMA).json(os.path.join(out_dir, "params"))
+
+
 def prepare_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare_dataset(spark, data_dir, output_dir(spark, "prepared_impute_first", data_dir), preprocess.IMPUTE_FIRST)
 
