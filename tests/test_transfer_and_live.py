@@ -124,3 +124,24 @@ def test_stable_sets_pass_their_share_strictly(spark):
     picked = [(w, "a") for w in range(10)] + [(w, "b") for w in range(7)] + [(w, "c") for w in range(5)]
     sets = selection.stable_sets(spark.createDataFrame(picked, "window_id int, feature string"), 10)
     assert {(r["min_share"], r["feature"]) for r in sets.collect()} == {(0.5, "a"), (0.5, "b"), (0.7, "a"), (0.9, "a")}
+
+
+def test_selection_report_per_run(spark):
+    windows = spark.createDataFrame([(r, w) for r in (1, 2) for w in range(4)], "run_id int, window_id int")
+    picked = spark.createDataFrame([(1, 0, "a"), (1, 1, "a"), (1, 2, "a"), (2, 3, "b")], "run_id int, window_id int, feature string")
+    ics = [(1, 0, "a", 0.1), (1, 1, "a", 0.3), (1, 2, "a", -0.1), (1, 3, "a", 0.2), (2, 3, "b", -0.5)]
+    history = spark.createDataFrame(ics, "run_id int, window_id int, feature string, ic double")
+    report = selection.selection_report(picked, windows, history, ["a", "b"], ["run_id"])
+    got = {(r["run_id"], r["feature"]): r for r in report.collect()}
+    assert len(got) == 4
+    a = got[1, "a"]
+    x = np.array([0.1, 0.3, -0.1, 0.2])
+    d = x - x.mean()
+    lag = int(4 * (4 / 100) ** (2 / 9))
+    var = d @ d / 4 + sum(2 * (1 - k / (lag + 1)) * (d[k:] @ d[:-k]) / 4 for k in range(1, lag + 1))
+    t = x.mean() / np.sqrt(var / 4) if var > 0 else 0.0
+    assert (a["sel_freq"], a["n_pos"], a["n_neg"], a["sign"]) == (0.75, 3, 1, 1)
+    assert a["t_stat"] == pytest.approx(t)
+    assert a["feat_w"] == pytest.approx(0.5 * 0.75 + 0.5 * np.tanh(abs(t) / 2))
+    assert got[2, "b"]["sel_freq"] == 0.25 and got[2, "b"]["dominant_sign_label"] == "-"
+    assert (got[2, "a"]["sel_freq"], got[2, "a"]["feat_w"]) == (0.0, 0.01)
