@@ -8,6 +8,11 @@ often labelled pages use it outside their content, and words under an element
 that belongs outside count against the stretch.  Where such an element stands
 within an article, it is left out and the stretch goes on behind it.
 
+On a page that marks no content, a tag's bare name says little: its ``<div>``
+or ``<li>`` may hold the article, though labelled pages use them for menus only.
+There a bare name is a small cost in the scan and never excludes words; only
+elements such as ``<nav>`` and telling class, id or role names do.
+
 Fitting reads ``max_labelled`` pages, chosen by a hash of the markup (and their copies);
 every page is extracted whole.  Defined cases: a missing or empty page, or one
 with no text outside menus and notices, gives an empty text; repeated rows give
@@ -52,6 +57,8 @@ APART_CLASS = re.compile(
     re.IGNORECASE,
 )
 LEAST_COST, OUTSIDE = 0.01, 2.0
+# Of a bare tag name on a page without marked content: a list item of one word still gains, one that is a link does not.
+MOST_BARE_COST = 0.35
 
 
 def marks(name: str, attributes: str) -> list[str]:
@@ -122,8 +129,15 @@ def learn_weights(pages: DataFrame, page: str = "html", max_labelled: int = 2000
     return {r["mark"]: log((r["o"] + 1) / (r["i"] + 1)) for r in counted.orderBy(F.desc(F.col("i") + F.col("o")), "mark").limit(max_marks).collect()}
 
 
+def marks_content(page: str) -> bool:
+    """Whether any word of the page stands in an element that marks the content."""
+    return any(kind == "text" and text.strip() and any(o[0] in CONTENT for o in open_) for kind, open_, text, _ in walk(page))
+
+
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The blocks of the best-scoring stretch, each on one line, two line feeds apart."""
+    marked = marks_content(page)
+    telling = 0 if marked else 1  # the first mark of an element is its bare name
     best = total = 0.0
     start = best_start = best_end = 0
     pieces: list[str | None] = []
@@ -131,13 +145,16 @@ def main_text(page: str, weights: dict[str, float]) -> str:
         within = any(o[0] in CONTENT for o in open_)
         if kind == "text":
             apart = any(
-                is_apart(o) or (o[0] == "header" or max(weights.get(m, 0.0) for m in o) > OUTSIDE) and not within for o in open_
+                is_apart(o) or (o[0] == "header" or any(weights.get(m, 0.0) > OUTSIDE for m in o[telling:])) and not within
+                for o in open_
             )
             words = len(text.split())
             total += words if not apart else 0 if within else -words
             pieces.append("" if apart else text)
         else:
-            total -= LEAST_COST if within else max(LEAST_COST, *(weights.get(m, 0.0) for m in own))
+            bare = weights.get(own[0], 0.0)
+            bare = bare if marked else min(bare, MOST_BARE_COST)
+            total -= LEAST_COST if within else max(LEAST_COST, bare, *(weights.get(m, 0.0) for m in own[1:]))
             pieces.append(" " if text in ("br", "td", "th") else "" if text in INLINE else None)
         if total <= 0:
             total, start = 0.0, len(pieces)

@@ -131,6 +131,17 @@ def test_main_text_of_pages(spark):
     assert main_text("a < b <p", {}) == "a < b <p"
 
 
+def test_main_text_of_pages_that_mark_no_content():
+    # Made-up weights, as learned where these elements stand outside <article> only.
+    weights = {"p": -13.0, "div": 9.9, "ul": 9.6, "li": 9.6, "a": 9.6, "nav": 9.6, "div.offer": 9.4}
+    menu = "<nav><ul><li><a href='/'>Home page</a></li></ul></nav><ul><li><a href='/b'>Shop</a></li></ul>"
+    article = "<p>Take these with <a href='/x'>the big bag</a> today:</p><ul><li>Bread</li><li>Salt</li><li>Two eggs</li></ul>"
+    expected = "Take these with the big bag today:\n\nBread\n\nSalt\n\nTwo eggs"
+    offer = "<div class='offer'>Buy this thing right now</div><footer>All rights kept</footer>"
+    for start, end in (("<div id='content'>", "</div>"), ("", ""), ("<main></main><div>", "</div>")):
+        assert main_text(f"<body>{menu}{start}{article}{end}{offer}</body>", weights) == expected
+
+
 @pytest.fixture()
 def archive(spark, tmp_path):
     body = [f"<p>page {i} " + "é words " * 30 for i in range(8)]
