@@ -23,6 +23,7 @@ copies gives fewer than ``n`` links, and none between different groups is lost.
 Defined cases: a missing or empty text has fingerprint zero and is linked like
 any other; repeated rows share a fingerprint; rows without an identifier link
 others but never name a group, unless the group has no identifier at all.
+Either way one row of each group is kept.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 
 from ..functions.shipping import ship_package
 from ..sources.tables import read_table
-from .common import stage_table
+from .common import stage_table, text_or_empty
 from .components import connected_components
 
 SEED = 42
@@ -168,15 +169,9 @@ def close_links(points: DataFrame, max_bits: int, points_per_task: int = 50_000)
     )
 
 
-def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, doc_id: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """Per row of ``docs``: its identifier, ``fingerprint`` (a long) and ``component_id``, the smallest identifier of its group."""
-    marked = stage_table(
-        with_fingerprint(docs.select(F.col(doc_id).alias("_doc"), F.col(text).alias("_text")), shingle_words, "_text", "point")
-        .select("_doc", "point"),
-        "fingerprints",
-    )
+def grouped_rows(rows: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """``rows`` (``_doc``, ``_text`` and others) with ``point``, ``root`` and ``component_id`` of their group in place of the text."""
+    marked = stage_table(with_fingerprint(rows, shingle_words, "_text", "point").drop("_text"), "fingerprints")
     points = stage_table(marked.groupBy("point").agg(F.min("_doc").alias("least")), "points")
     roots = connected_components(stage_table(close_links(points.select("point"), max_bits), "close"), "a", "b")
     rooted = stage_table(
@@ -184,17 +179,38 @@ def near_duplicate_groups(
         "rooted",
     )
     groups = stage_table(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "near-groups")
-    named = stage_table(rooted.join(groups, "root").select("point", "component_id"), "named-points")
-    return marked.join(named, "point").select(
+    named = stage_table(rooted.join(groups, "root").select("point", "root", "component_id"), "named-points")
+    return marked.join(named, "point")
+
+
+def near_duplicate_groups(
+    docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Per row of ``docs``: its identifier, ``fingerprint`` (a long) and ``component_id``, the smallest identifier of its group."""
+    rows = docs.select(F.col(doc_id).alias("_doc"), F.col(text).alias("_text"))
+    return grouped_rows(rows, shingle_words, max_bits).select(
         F.col("_doc").alias(doc_id), F.col("point").alias("fingerprint"), "component_id"
     )
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with only the row of the smallest identifier of each group of near duplicates."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    others = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(others.hint("shuffle_hash"), F.col("doc_id") == F.col("_copy"), "left_anti")
+    """``docs`` with one row of each group of near duplicates: that of the smallest identifier, a missing one coming last."""
+    digest = F.md5(text_or_empty("text").cast("binary"))
+    rows = docs.select(F.col("doc_id").alias("_doc"), F.col("text").alias("_text"), digest.alias("_digest"))
+    each = grouped_rows(rows, shingle_words, max_bits).groupBy("root", "_doc", "_digest").agg(F.count(F.lit(1)).alias("_rows"))
+    each = stage_table(each.withColumn("_order", F.struct(F.isnull("_doc").alias("missing"), "_doc", "_digest")), "near-copies")
+    best = each.groupBy("root").agg(F.min("_order").alias("_best"))
+    stays = F.col("_order").eqNullSafe(F.col("_best")).alias("_stays")
+    # Most groups are one row, which needs no mark.
+    marks = each.join(best, "root").select(F.col("_doc").alias("_copy"), F.col("_digest").alias("_copy_digest"), "_rows", stays)
+    marks = stage_table(marks.filter("not _stays or _rows > 1").drop("_rows"), "near-marks")
+    same = F.col("doc_id").eqNullSafe(F.col("_copy")) & (digest == F.col("_copy_digest"))
+    kept = docs.join(marks.hint("shuffle_hash"), same, "left_anti")
+    repeated = marks.filter("_stays")
+    if repeated.isEmpty():
+        return kept
+    row = F.first(F.struct(*[docs[c] for c in docs.columns])).alias("_row")
+    return kept.unionByName(docs.join(F.broadcast(repeated), same).groupBy("_copy", "_copy_digest").agg(row).select("_row.*"))
 
 
 def near_duplicates_job(spark, data_dir: str) -> DataFrame:

@@ -88,6 +88,14 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert kept.columns == docs.columns
 
 
+def test_one_row_stays_without_or_with_repeated_identifiers(spark):
+    one, two, three, four = ("red green blue", "sun moon star", "salt bread milk", "north south west")
+    rows = [(5, one, 1), (None, one, 2), (4, two, 3), (4, two, 3), (4, two, 4), (None, three, 5), (None, three, 6), (None, four, 7), (6, None, 8), (6, "", 9)]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string, n long"))
+    assert kept.columns == ["doc_id", "text", "n"]
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, four), (0, three), (4, two), (5, one), (6, "")]
+
+
 def test_vantage_point_tree_loses_no_link(spark):
     rng = np.random.default_rng(3)
     centres = rng.integers(0, 1 << 63, 40, dtype=np.uint64)
