@@ -14,8 +14,8 @@ that ever happen, the hashes are drawn again with another seed.
 Of equal texts, the row with the most characters before deletion stays, then
 the smallest identifier.  Defined cases: a missing text counts as empty, and
 empty texts are equal; a missing identifier counts as the smallest; rows that
-agree in identifier, length and text are one document; an empty table gives an
-empty result.
+agree in identifier, length and text are named once, but each is counted and
+returned, and one of them at most stays; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -69,17 +69,17 @@ def name_blocks(blocks: DataFrame) -> DataFrame:
         if names.groupBy("_hash_0", "_hash_1").count().filter("count > 1").isEmpty():
             break
         seed += 2
-    return blocks.select(*ROW, "_left", "_pos", *hashes).join(names, ["_hash_0", "_hash_1"]).drop("_hash_0", "_hash_1")
+    return blocks.select(*ROW, "_left", "_pos", F.lit(1).cast("long").alias("_copies"), *hashes).join(names, ["_hash_0", "_hash_1"]).drop("_hash_0", "_hash_1")
 
 
 def name_documents(docs: DataFrame, block_bytes: int = BLOCK_BYTES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document with its collision-free identity ``_level``, ``_name``."""
+    """One row per document with its collision-free identity ``_level``, ``_name``; ``_copies`` counts the rows it stands for."""
     named = stage_table(name_blocks(text_blocks(docs, block_bytes, doc_id, text)), "named-blocks")
     most = named.agg(F.max("_left")).first()[0] or 1
     level, done = 0, []
     while True:
         done.append(
-            named.filter("_left = 1").select(*ROW, F.lit(level).alias("_level"), "_name").distinct()
+            named.filter("_left = 1").groupBy(*ROW, F.lit(level).alias("_level"), "_name").agg(F.sum("_copies").alias("_copies"))
         )
         if most == 1:
             return reduce(DataFrame.unionByName, done)
@@ -90,6 +90,7 @@ def name_documents(docs: DataFrame, block_bytes: int = BLOCK_BYTES, doc_id: str
             .agg(
                 F.max(F.when(even, F.col("_name"))).alias("_a"),
                 F.coalesce(F.max(F.when(~even, F.col("_name"))), F.lit(-1)).alias("_b"),
+                F.sum(F.when(even, F.col("_copies"))).alias("_copies"),
             )
             .withColumnRenamed("_at", "_pos")
         )
@@ -101,18 +102,19 @@ def name_documents(docs: DataFrame, block_bytes: int = BLOCK_BYTES, doc_id: str
 
 
 def equal_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` of the text without white space."""
+    """Per row of ``docs``: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` of the text without white space."""
     identities = stage_table(name_documents(docs, block_bytes, doc_id, text), "identities")
     best = F.struct((-F.col("_chars")).alias("less"), F.col("_doc").alias("doc"))
     groups = stage_table(
-        identities.groupBy("_level", "_name").agg(F.count(F.lit(1)).alias("_size"), F.min(best).alias("_best")), "groups"
+        identities.groupBy("_level", "_name").agg(F.sum("_copies").alias("_size"), F.min(best).alias("_best")), "groups"
     )
     own = F.struct((-F.col("_chars")).alias("less"), F.col("_doc").alias("doc"))
-    return identities.join(groups, ["_level", "_name"]).select(
+    rows = identities.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+    return rows.join(groups, ["_level", "_name"]).select(
         F.col("_doc").alias(doc_id),
         F.col("_best.doc").alias("keep_id"),
         F.col("_size").alias("group_size"),
-        own.eqNullSafe(F.col("_best")).alias("kept"),
+        (own.eqNullSafe(F.col("_best")) & (F.col("_copy") == 1)).alias("kept"),
         F.col("_digest").alias("text_sha256"),
     )
 

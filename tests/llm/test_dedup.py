@@ -56,6 +56,16 @@ def test_equal_texts_form_one_group(docs, texts):
         assert found == expected
 
 
+def test_equal_texts_returns_repeated_rows(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (1, "a b c d"), (2, "abcd"), (None, "x"), (None, "x"), (3, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for block_bytes in (1, 4096):
+        found = Counter((r.doc_id, r.keep_id, r.group_size, r.kept) for r in equal_texts(docs, block_bytes).collect())
+        assert found == {
+            (1, 1, 4, True): 1, (1, 1, 4, False): 2, (2, 1, 4, False): 1, (None, None, 2, True): 1, (None, None, 2, False): 1, (3, 3, 1, True): 1
+        }
+
+
 def test_repeated_passages_go_everywhere(docs, texts):
     words = {i: re.findall(f"[^{WHITE}]+", t or "") for i, t in texts.items()}
     for window in (35, 8):
