@@ -13,7 +13,7 @@ passage.  Windows are judged on the texts as they come in.
    that turn out unique travel back to their documents.
 
 Probes and windows are hashes, grouped by their leading bits and sent in packed
-arrays: a block repeated a million times in a task is sent once.  Windows are
+arrays: what a task repeats a million times is sent once.  Windows are
 compared by more than 64 bits of hash.  Rows that agree in identifier and text
 are copies of each other, so both lose all repeated words.  A missing text has
 no words; an empty table gives an empty result.
@@ -39,7 +39,7 @@ from .words import SHARD_BYTES, NOT_WHITE, expand, find_words, slices, squeeze,
 WORDS_PER_GROUP = 2_000_000
 WORDS_PER_SEND = 4_000_000
 PROBE = "part int, probes binary, repeated binary, block_hash binary, block_doc binary, block_at binary"
-WINDOW = "part int, hashes binary, docs binary, doc binary, start binary"
+WINDOW = "part int, repeated binary, hashes binary, docs binary, doc binary, start binary"
 
 
 def inner_windows(first: np.ndarray, length: int, n: int) -> np.ndarray:
@@ -98,16 +98,21 @@ def anchors(packets: pd.DataFrame) -> pd.DataFrame:
 
 
 def window_packets(keys: np.ndarray, hashes: np.ndarray, doc: np.ndarray, start: np.ndarray, bits: int) -> Iterator[dict]:
-    """Windows near anchors with the document and word they start at, by leading bits."""
+    """Windows near anchors by leading bits: those at one place with the document and word they start at, others once."""
     order = np.argsort(hashes)
-    hashes, doc, start = hashes[order], doc[order], start[order]
-    cuts = part_bounds(hashes, bits)
+    hashes = hashes[order]
+    opens = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+    times = np.diff(opens, append=len(hashes))
+    repeated, once = hashes[opens[times > 1]], opens[times == 1]
+    hashes, doc, start = hashes[once], doc[order[once]], start[order[once]]
+    cuts, others = part_bounds(hashes, bits), part_bounds(repeated, bits)
     for part in range(1 << bits):
-        own = slice(cuts[part], cuts[part + 1])
-        if own.stop > own.start:
+        own, other = slice(cuts[part], cuts[part + 1]), slice(others[part], others[part + 1])
+        if own.stop > own.start or other.stop > other.start:
             docs, place = np.unique(doc[own], return_inverse=True)
             yield {
                 "part": part,
+                "repeated": squeeze(np.diff(repeated[other], prepend=np.uint64(0))),
                 "hashes": squeeze(np.diff(hashes[own], prepend=np.uint64(0))),
                 "docs": squeeze(keys[docs]),
                 "doc": squeeze(place.astype(np.uint32)),
@@ -117,12 +122,13 @@ def window_packets(keys: np.ndarray, hashes: np.ndarray, doc: np.ndarray, start:
 
 def unique_windows(packets: pd.DataFrame) -> pd.DataFrame:
     """The windows of one group that stand at one place only."""
-    hashes = np.concatenate([np.cumsum(expand(p, "u8"), dtype=np.uint64) for p in packets["hashes"]])
+    hashes = np.concatenate([np.cumsum(expand(p, "u8"), dtype=np.uint64) for column in ("hashes", "repeated") for p in packets[column]])
     key = np.concatenate([expand(k, "i8")[expand(d, "u4")] for k, d in zip(packets["docs"], packets["doc"])])
     start = np.concatenate([expand(s, "u4") for s in packets["start"]])
     order = np.argsort(hashes)
     new = np.diff(hashes[order], prepend=~hashes[order][:1]) != 0
     alone = order[new & np.append(new[1:], True)]
+    alone = alone[alone < len(key)]  # behind these stand the windows that one sender repeats
     return pd.DataFrame({"key": key[alone], "at": start[alone].astype(np.int32)})
 
 

@@ -6,13 +6,15 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import xxhash
 
 from panelfold.llm.components import connected_components
 from panelfold.llm.exact_dedup import equal_texts
 from panelfold.llm.line_dedup import drop_repeated_lines
-from panelfold.llm.passages import remove_repeated_passages
+from panelfold.llm.passages import remove_repeated_passages, unique_windows, window_packets
 from panelfold.llm.simhash import Forest, close_links, keep_one_per_group, link_close, near_duplicate_groups, simhash
+from panelfold.llm.words import expand
 
 WHITE = " \t\n\x0b\x0c\r"
 
@@ -66,6 +68,14 @@ def test_equal_texts_returns_repeated_rows(spark):
         }
 
 
+def test_a_window_repeated_by_one_sender_is_sent_once():
+    hashes = np.array([7] * 1000 + [5, 9, 11], dtype=np.uint64) << np.uint64(40)
+    doc = np.arange(len(hashes))
+    first, second = (list(window_packets(doc + 10_000, h, doc[: len(h)], doc[: len(h)], 0)) for h in (hashes, hashes[-1:]))
+    assert len(expand(first[0]["start"], "u4")) == 3
+    assert sorted(unique_windows(pd.DataFrame(first + second))["key"]) == [11_000, 11_001]
+
+
 def test_repeated_passages_go_everywhere(docs, texts):
     words = {i: re.findall(f"[^{WHITE}]+", t or "") for i, t in texts.items()}
     for window in (35, 8):
