@@ -7,7 +7,8 @@ sizes, divided by the length, is mapped to a score from 0 to 1 by a logistic
 curve that is fitted on other labelled documents.
 
 Only the text is scored.  Fitting reads at most ``max_labelled`` documents of
-each label, chosen by a hash of their identifier; every document is scored whole.
+each label, chosen by a hash of their identifier, and trains each dictionary on at
+most ``max_pieces`` blocks of their text; every document is scored whole.
 Defined cases: missing and empty texts have no difference in size and get the
 score of that; if either label is absent, every score is 0.5; repeated rows get
 equal scores; an empty table gives an empty result.
@@ -31,7 +32,6 @@ from .common import stage_table
 BLOCK = 1024
 LEVEL = 3
 DICTIONARY_BYTES = 1 << 16
-PIECES = 10_000
 
 
 @dataclass(frozen=True)
@@ -99,10 +99,12 @@ def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0] / scale), float(beta[1])
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 4000) -> QualityModel | None:
+def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 4000, max_pieces: int = 10_000) -> QualityModel | None:
     """Fit on ``labels`` (``doc_id``, ``quality`` 0 or 1) that have a text in ``docs``.
 
     Half of the chosen documents, by hash, train the dictionaries and the other half the curve.
+    A dictionary is trained on the driver, from at most ``max_pieces`` blocks of 1024 characters of
+    its label, chosen by hash; with more text than that, raise it to learn from all of the sample.
     """
     order = F.xxhash64("doc_id")
     known = labels.select("doc_id", F.col("quality").cast("int").alias("_good"))
@@ -120,7 +122,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 4000) ->
         F.explode(F.regexp_extract_all(F.coalesce("_text", F.lit("")), F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))).alias("_piece"),
     )
     by_label = [
-        [r[0].encode() for r in pieces.filter(F.col("_good") == good).select("_piece").orderBy(F.xxhash64("_piece")).limit(PIECES).collect()]
+        [r[0].encode() for r in pieces.filter(F.col("_good") == good).select("_piece").orderBy(F.xxhash64("_piece")).limit(max_pieces).collect()]
         for good in (1, 0)
     ]
     if not all(by_label):

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from panelfold.llm import quality
 from panelfold.llm.decontaminate import hit_words, remove_benchmark_passages, with_contamination
 from panelfold.llm.html import extract_main_text, main_text
 from panelfold.llm.packing import best_fit_plan, default_tokenizer, pack_documents
@@ -113,6 +114,16 @@ def test_quality_is_learned_from_text(spark):
     assert {r.score for r in score_quality(docs, labels.filter("quality = 1")).collect()} == {0.5}
 
 
+def test_dictionaries_learn_from_as_many_blocks_as_asked(spark, monkeypatch):
+    used = []
+    monkeypatch.setattr(quality, "train_dictionary", lambda pieces: used.append(len(pieces)) or b"".join(pieces)[-1000:])
+    docs = spark.createDataFrame([(i, f"{i} word " * 1000) for i in range(40)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    for max_pieces in (5, 10_000):
+        quality.fit_quality(docs, labels, max_pieces=max_pieces)
+    assert used[:2] == [5, 5] and min(used[2:]) > 20
+
+
 def page(content: str) -> str:
     return (
         "<html><head><title>T</title><script>var a = '<p>no</p>';</script></head><body><nav><ul><li><a href='/'>Home</a>"
