@@ -6,15 +6,19 @@ sum: the article.  The weights come from labelled pages, those whose authors
 mark their content with ``<article>`` or ``<main>``: a tag costs more the more
 often labelled pages use it outside their content, and words under an element
 that belongs outside count against the stretch.  Where such an element stands
-within an article, it is left out and the stretch goes on behind it.
+within an article, it is left out and the stretch goes on behind it.  What
+surrounds the article is never judged by its name: ``<body class="no-sidebar">``
+or a form around the whole page says nothing about the text.
 
-On a page that marks no content, a tag's bare name says little: its ``<div>``
-or ``<li>`` may hold the article, though labelled pages use them for menus only.
-There a bare name is a small cost in the scan and never excludes words; only
-elements such as ``<nav>`` and telling class, id or role names do.
+A page that marks most of its text as content scores words of that content only,
+so the stretch joins all its articles.  On other pages a tag's bare name says
+little: its ``<div>`` or ``<li>`` may hold the article, though labelled pages use
+them for menus only.  There a bare name is a small cost in the scan and never
+excludes words; only elements such as ``<nav>`` and telling class, id or role
+names do.
 
 Fitting reads ``max_labelled`` pages, chosen by a hash of the markup (and their copies);
-every page is extracted whole.  Defined cases: a missing or empty page, or one
+every page is extracted whole, in time proportional to its length.  Defined cases: a missing or empty page, or one
 with no text outside menus and notices, gives an empty text; repeated rows give
 equal texts; an empty table gives an empty result.
 """
@@ -25,6 +29,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from math import log
 
 import pandas as pd
@@ -37,8 +42,8 @@ from ..sources.tables import read_table
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|select|svg|title|iframe)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
-    r"|<[!?][^>]*>"
+    r"|<(/?)([a-z][^\s/>]*)((?:[^>=]++|=\s*+\"[^\"]*+\"?|=\s*+'[^']*+'?|=)*+)>?"
+    r"|<[!?][^>]*>?"
     r"|[^<]+|<",
     re.IGNORECASE | re.DOTALL,
 )
@@ -51,62 +56,106 @@ INLINE = {
 }
 # Elements, and words in class names, that mean something other than the main text on any page.
 APART = {"nav", "footer", "aside", "form", "button", "dialog", "menu"}
-APART_CLASS = re.compile(
-    r"(?:^|[-_])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|menu|nav\w*|newsletter|notice|popup"
-    r"|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe)(?:$|[-_])",
-    re.IGNORECASE,
+APART_WORD = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|menu|nav\w*|newsletter|notice|popup"
+    r"|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe"
+)
+# Words that may stand beside them without a meaning of their own: "related-posts" is apart, "related-work" is not.
+PLACE_WORD = re.compile(
+    r"\d*|area|articles?|bar|block|body|bottom|box|buttons?|consent|container|content|global|header|icons?|inner|items?|left"
+    r"|links?|list|main|media|modal|module|outer|overlay|page|panel|posts?|primary|right|row|secondary|section|site|slot"
+    r"|stories|story|text|thread|title|top|unit|widget|wrap|wrapper"
 )
 LEAST_COST, OUTSIDE = 0.01, 2.0
 # Of a bare tag name on a page without marked content: a list item of one word still gains, one that is a link does not.
 MOST_BARE_COST = 0.35
 
 
+@dataclass(slots=True)
+class Element:
+    """An element of a page: what it is known by, the number of the element around it, and the words it holds."""
+
+    marks: list[str]
+    parent: int
+    words: int = 0
+    within: bool = False  # in marked content
+    apart: bool = False  # in something other than the main text
+
+
 def marks(name: str, attributes: str) -> list[str]:
     """What an element is known by: its name, and its name with each class, id or role."""
     named = " ".join("".join(m) for m in NAMED.findall(attributes)).lower().split() if attributes else []
     return [name, *(f"{name}.{word}" for word in named)]
 
 
+def means_apart(mark: str) -> bool:
+    words = re.split("[-_]+", mark.partition(".")[2])
+    return any(map(APART_WORD.fullmatch, words)) and all(APART_WORD.fullmatch(w) or PLACE_WORD.fullmatch(w) for w in words)
+
+
 def is_apart(own: list[str]) -> bool:
-    return own[0] in APART or any(APART_CLASS.search(m.partition(".")[2]) for m in own[1:])
+    return own[0] in APART or any(map(means_apart, own[1:]))
 
 
-def walk(page: str) -> Iterator[tuple[str, list[list[str]], str, list[str]]]:
-    """Each tag and text in page order: kind, marks of the open elements, text or tag name, the tag's own marks."""
-    open_: list[list[str]] = []
+def read_page(page: str) -> tuple[list[Element], list[tuple[int, str, str, int]]]:
+    """The elements of a page, the first standing for the page, and its texts and tags in order.
+
+    Each of those is the number of its element, the tag's name or nothing, the text or a closing tag's slash, and
+    its number of words.
+    """
+    elements, parts = [Element([""], -1)], []
+    open_, names = [0], Counter()
     for token in TOKEN.finditer(page):
         closes, name, attributes = token.group(2, 3, 4)
-        if name is None:
-            if token[0][0] != "<" or len(token[0]) == 1:
-                yield "text", open_, token[0], []
+        if name is None or token[0][-1] != ">":
+            if name or token[0][0] != "<" or len(token[0]) == 1:
+                n = len(token[0].split())
+                elements[open_[-1]].words += n
+                parts.append((open_[-1], "", token[0], n))
             continue
         name = name.lower()
+        last = None
         if closes:
-            at = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
-            if at is not None:
-                del open_[at:]
-            yield "end", open_, name, [name]
-        else:
-            own = marks(name, attributes)
+            last = name if names[name] else None
+        elif name == "p" and any(elements[e].marks[0] == "p" for e in open_[-2:]):
+            last = "p"
+        while last:
+            ended = elements[open_.pop()].marks[0]
+            names[ended] -= 1
+            last = None if ended == last else last
+        own = open_[-1]
+        if not closes:
+            own = len(elements)
+            elements.append(Element(marks(name, attributes), open_[-1]))
             if name not in VOID and not attributes.endswith("/"):
-                if name == "p" and any(o[0] == "p" for o in open_[-2:]):
-                    del open_[max(i for i, o in enumerate(open_) if o[0] == "p") :]
                 open_.append(own)
-            yield "start", open_, name, own
+                names[name] += 1
+        parts.append((own, name, closes, 0))
+    for e in elements[1:]:
+        e.within = e.marks[0] in CONTENT or elements[e.parent].within
+    return elements, parts
+
+
+def words_held(elements: list[Element], counted: list[int]) -> list[int]:
+    """For each element, the sum of ``counted`` over itself and all elements in it."""
+    held = list(counted)
+    for e in range(len(elements) - 1, 0, -1):
+        held[elements[e].parent] += held[e]
+    return held
 
 
 def count_marks(page: str) -> tuple[Counter, Counter]:
     """Words that each mark's elements hold inside and outside the labelled content of a page."""
-    inside, outside = Counter(), Counter()
-    for kind, open_, text, _ in walk(page):
-        if kind == "text" and (n := len(text.split())):
-            side = inside if any(o[0] in CONTENT for o in open_) else outside
-            for mark in {m for o in open_ for m in o}:
-                side[mark] += n
-    return inside, outside
+    elements, _ = read_page(page)
+    sides = Counter(), Counter()
+    for side, within in zip(sides, (True, False)):
+        for e, n in zip(elements, words_held(elements, [e.words if e.within == within else 0 for e in elements])):
+            if n:
+                side.update(dict.fromkeys(e.marks, n))
+    return sides
 
 
-def learn_weights(pages: DataFrame, page: str = "html", max_labelled: int = 2000, max_marks: int = 20_000) -> dict[str, float]:
+def learn_weights(pages: DataFrame, page: str = "html", max_labelled: int = 2000) -> dict[str, float]:
     """Log odds, by mark, that its words lie outside the content of labelled pages."""
     ship_package()
     labelled = pages.select(F.col(page).cast("string").alias("page")).filter(F.col("page").rlike("(?i)<(article|main)\\b"))
@@ -126,36 +175,49 @@ def learn_weights(pages: DataFrame, page: str = "html", max_labelled: int = 2000
             yield pd.DataFrame({"mark": names, "i": [inside[m] for m in names], "o": [outside[m] for m in names]})
 
     counted = sample.mapInPandas(count, "mark string, i long, o long").groupBy("mark").agg(F.sum("i").alias("i"), F.sum("o").alias("o"))
-    return {r["mark"]: log((r["o"] + 1) / (r["i"] + 1)) for r in counted.orderBy(F.desc(F.col("i") + F.col("o")), "mark").limit(max_marks).collect()}
-
-
-def marks_content(page: str) -> bool:
-    """Whether any word of the page stands in an element that marks the content."""
-    return any(kind == "text" and text.strip() and any(o[0] in CONTENT for o in open_) for kind, open_, text, _ in walk(page))
+    return {r["mark"]: log((r["o"] + 1) / (r["i"] + 1)) for r in counted.collect()}
+
+
+def judge(elements: list[Element], weights: dict[str, float]) -> bool:
+    """Mark what is apart from the main text; whether most of the other text stands in marked content."""
+    held = words_held(elements, [e.words for e in elements])
+    # The largest marked content, or a form around most of the page, is no part of what its surroundings are called.
+    at = max((i for i, e in enumerate(elements) if e.marks[0] in CONTENT and held[i]), key=held.__getitem__, default=0)
+    if not at:
+        at = max((i for i, e in enumerate(elements) if e.marks[0] == "form" and 2 * held[i] > held[0]), default=0)
+    around = {0}
+    while at:
+        around.add(at)
+        at = elements[at].parent
+    content = rest = 0
+    for i, e in enumerate(elements[1:], 1):
+        learned = not e.within and (e.marks[0] == "header" or any(weights.get(m, 0.0) > OUTSIDE for m in e.marks[1:]))
+        own = i not in around and e.marks[0] != "body" and (learned or is_apart(e.marks))
+        e.apart = own or elements[e.parent].apart
+        if not e.apart:
+            content, rest = content + e.within * e.words, rest + (not e.within) * e.words
+    return content > 0 and content >= rest
 
 
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The blocks of the best-scoring stretch, each on one line, two line feeds apart."""
-    marked = marks_content(page)
-    telling = 0 if marked else 1  # the first mark of an element is its bare name
+    elements, parts = read_page(page)
+    marked = judge(elements, weights)
     best = total = 0.0
     start = best_start = best_end = 0
     pieces: list[str | None] = []
-    for kind, open_, text, own in walk(page):
-        within = any(o[0] in CONTENT for o in open_)
-        if kind == "text":
-            apart = any(
-                is_apart(o) or (o[0] == "header" or any(weights.get(m, 0.0) > OUTSIDE for m in o[telling:])) and not within
-                for o in open_
-            )
-            words = len(text.split())
-            total += words if not apart else 0 if within else -words
-            pieces.append("" if apart else text)
+    for at, tag, text, words in parts:
+        e = elements[at]
+        out = e.apart or marked and not e.within
+        if not tag:
+            total += words if not out else 0 if marked or e.within else -words
+            pieces.append("" if out else text)
         else:
-            bare = weights.get(own[0], 0.0)
-            bare = bare if marked else min(bare, MOST_BARE_COST)
-            total -= LEAST_COST if within else max(LEAST_COST, bare, *(weights.get(m, 0.0) for m in own[1:]))
-            pieces.append(" " if text in ("br", "td", "th") else "" if text in INLINE else None)
+            if not marked:
+                bare = min(weights.get(tag, 0.0), MOST_BARE_COST)
+                named = [] if text else [weights.get(m, 0.0) for m in e.marks[1:]]
+                total -= LEAST_COST if e.within else max(LEAST_COST, bare, *named)
+            pieces.append(" " if tag in ("br", "td", "th") else "" if tag in INLINE else None)
         if total <= 0:
             total, start = 0.0, len(pieces)
         elif total > best:
