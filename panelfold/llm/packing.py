@@ -11,8 +11,8 @@ the size of the corpus.  Pieces of one length are interchangeable: Spark numbers
 them, and the plan says which numbers go to which sequences.  The result is the
 one that best-fit decreasing gives over the whole corpus at once.
 
-Each distinct word of a batch is tokenised once, which is right for tokenizers
-whose tokens never reach across white space.  Defined cases: a missing or empty
+A task tokenises each distinct word once, which is right for tokenizers whose
+tokens never reach across white space, and reads its texts in parts of about 2 MB.  Defined cases: a missing or empty
 text is one end token; repeated rows are packed like any other; an empty table
 gives an empty result.
 """
@@ -35,34 +35,57 @@ from .common import stage_table
 from .words import NOT_WHITE, find_words, slices, text_bytes
 
 WORDS_AT_ONCE = 10_000
-BATCH_BYTES = 32 << 20
+PART_BYTES = 2 << 20
+KNOWN_TOKENS = 2_000_000
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def token_ids(tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """The token ids of each text; every distinct word of the batch is tokenised once."""
-    data, offsets = text_bytes(texts)
-    words = find_words(data, offsets, NOT_WHITE)
-    encoded = pa.array(words.hash).dictionary_encode()
-    which = encoded.indices.to_numpy()
-    example = np.empty(len(encoded.dictionary), dtype=np.int64)
-    example[which] = np.arange(len(which))
-    raw = data.tobytes()
-    distinct = [raw[a:b].decode() for a, b in zip(words.start[example].tolist(), words.end[example].tolist())]
-    ids, counts = array("I"), array("I")
-    for at in range(0, len(distinct), WORDS_AT_ONCE):
-        for word in tokenizer.encode_batch_fast(distinct[at : at + WORDS_AT_ONCE], add_special_tokens=False):
-            own = word.ids
-            ids.extend(own)
-            counts.append(len(own))
-    ids, counts = np.array(ids, dtype="<u4"), np.array(counts, dtype=np.int64)
-    first = np.cumsum(counts) - counts
-    sizes = counts[which]
-    stops = np.concatenate([[0], np.cumsum(sizes)])
-    flat = ids[np.arange(stops[-1]) + np.repeat(first[which] - stops[:-1], sizes)]
-    bounds = stops[words.first].tolist()
-    for a, b in zip(bounds, bounds[1:]):
-        yield flat[a:b]
+class WordTokens:
+    """Token ids by word hash, for the words that a task has met so far.
+
+    Once more than ``KNOWN_TOKENS`` ids are held, the words of the next part start afresh.
+    """
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes = np.empty(0, dtype=np.uint64)
+        self.first = self.count = np.empty(0, dtype=np.int64)
+        self.ids = np.empty(0, dtype="<u4")
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        ids, counts = array("I"), array("I")
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            for word in self.tokenizer.encode_batch_fast(words[at : at + WORDS_AT_ONCE], add_special_tokens=False):
+                own = word.ids
+                ids.extend(own)
+                counts.append(len(own))
+        counts = np.array(counts, dtype=np.int64)
+        order = np.argsort(all_hashes := np.concatenate([self.hashes, hashes]))
+        self.hashes = all_hashes[order]
+        self.first = np.concatenate([self.first, np.cumsum(counts) - counts + len(self.ids)])[order]
+        self.count = np.concatenate([self.count, counts])[order]
+        self.ids = np.concatenate([self.ids, np.array(ids, dtype="<u4")])
+
+    def of_texts(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The token ids of each text; only words not met before are tokenised."""
+        data, offsets = text_bytes(texts)
+        words = find_words(data, offsets, NOT_WHITE)
+        if len(self.ids) > KNOWN_TOKENS:
+            self.forget()
+        distinct, example, which = np.unique(words.hash, return_index=True, return_inverse=True)
+        new = ~np.isin(distinct, self.hashes, assume_unique=True)
+        places = zip(words.start[example[new]].tolist(), words.end[example[new]].tolist())
+        self.learn(distinct[new], [data[a:b].tobytes().decode() for a, b in places])
+        known = np.searchsorted(self.hashes, distinct)[which]
+        first, sizes = self.first[known], self.count[known]
+        stops = np.concatenate([[0], np.cumsum(sizes)])
+        flat = self.ids[np.arange(stops[-1]) + np.repeat(first - stops[:-1], sizes)]
+        bounds = stops[words.first].tolist()
+        for a, b in zip(bounds, bounds[1:]):
+            yield flat[a:b]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0, keep_ids: bool = False) -> DataFrame:
@@ -77,13 +100,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-        encoder = Tokenizer.from_file(tokenizer)
+        known = WordTokens(Tokenizer.from_file(tokenizer))
         kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())][: 5 + keep_ids]
         names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + keep_ids]
         for batch in batches:
-            for part in slices(batch, "text", BATCH_BYTES):
+            for part in slices(batch, "text", PART_BYTES):
                 rows = []
-                for doc, ids in zip(part.column("doc_id").to_pylist(), token_ids(encoder, part.column("text"))):
+                for doc, ids in zip(part.column("doc_id").to_pylist(), known.of_texts(part.column("text"))):
                     ids = np.append(ids, end)
                     for piece, at in enumerate(range(0, len(ids), capacity)):
                         own = ids[at : at + capacity]
