@@ -12,6 +12,10 @@ A stripe belongs to one task by its prefix.  Where both words are very common
 the stripe is dealt out by its next word, and by the one after that if needed;
 the totals of its parts are added up at the end.
 
+A phrase is no more frequent than its words, so rare words end a piece of text
+too.  Tasks know them by a table of bits of fixed size, in which words share bits;
+one that is taken for frequent costs time and changes nothing.
+
 Only phrases that are frequent enough leave the stripes.  Scores and the phrases
 that longer ones make redundant come from joins among those.
 
@@ -39,6 +43,7 @@ LONGEST = 4
 WORDS_PER_SEND = 2_000_000
 WORDS_PER_GROUP = 2_000_000
 COMMON_SHARE = 1000
+HASH_BITS = 25  # of a 4 MB table
 COUNT = pa.schema({"lang": pa.string(), "phrase": pa.string(), "n": pa.int64()})
 PACKET = "lang string, part int, words binary, entries binary, counts binary"
 
@@ -51,42 +56,52 @@ LOWER[list(UPPER.encode())] += 32
 
 @dataclass
 class Sent:
-    """Words of one language in text order: distinct words, the number and hash of each word, and its piece of text."""
+    """Words of one language in text order: distinct words and their hashes, and each word's number and place.
+
+    Places of neighbours differ by one, those of words in different pieces of text by more.
+    """
 
     distinct: pa.Array
-    word: np.ndarray
     hash: np.ndarray
-    piece: np.ndarray
+    word: np.ndarray
+    place: np.ndarray
 
 
-def words_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Sent]]:
-    """The words of ``lang, text`` rows, a few million at a time."""
+def bit_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+
+
+def words_by_language(batches: Iterator[pa.RecordBatch], frequent: np.ndarray | None = None) -> Iterator[tuple[str, Sent]]:
+    """The words of ``lang, text`` rows, or those with a bit in ``frequent``, a few million at a time."""
     held: dict[str, list[tuple[pa.Array, np.ndarray, np.ndarray]]] = {}
-    n = pieces = 0
+    n = places = 0
 
     def sent() -> Iterator[tuple[str, Sent]]:
         for lang, parts in held.items():
-            texts, hashes, piece = zip(*parts)
+            texts, hashes, place = zip(*parts)
             encoded = pa.concat_arrays(texts).dictionary_encode()
-            yield lang, Sent(encoded.dictionary, encoded.indices.to_numpy(), np.concatenate(hashes), np.concatenate(piece))
+            word, hash_of = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), dtype=np.uint64)
+            hash_of[word] = np.concatenate(hashes)
+            yield lang, Sent(encoded.dictionary, hash_of, word, np.concatenate(place))
 
     for batch in batches:
         for part in slices(batch, "text", SHARD_BYTES):
             data, offsets = text_bytes(part.column("text"))
             words = find_words(data, offsets, IN_WORD, lower=True)
             text = np.repeat(np.arange(part.num_rows), np.diff(words.first))
-            piece = np.cumsum(IS_BREAK[data])[words.start] + text + pieces if len(text) else text
-            pieces = int(piece[-1]) + 1 if len(text) else pieces
+            place = np.arange(places, places + len(text)) + text + np.cumsum(IS_BREAK[data])[words.start]
+            places += len(text) + part.num_rows + len(data)
             ends = np.concatenate([[0], np.cumsum(words.end - words.start)])
             letters = pa.py_buffer(LOWER[data[IN_WORD[data]]])
             written = pa.Array.from_buffers(pa.large_binary(), len(text), [None, pa.py_buffer(ends), letters])
             langs = part.column("lang").dictionary_encode()
-            lang_of = langs.indices.to_numpy()[text]
+            chosen = np.arange(len(text)) if frequent is None else np.flatnonzero(frequent[bit_of(words.hash)])
+            lang_of = langs.indices.to_numpy()[text[chosen]]
             for code, lang in enumerate(langs.dictionary.to_pylist()):
-                own = np.flatnonzero(lang_of == code)
+                own = chosen[lang_of == code]
                 if len(own):
-                    held.setdefault(lang, []).append((written.take(pa.array(own)), words.hash[own], piece[own]))
-            n += len(text)
+                    held.setdefault(lang, []).append((written.take(pa.array(own)), words.hash[own], place[own]))
+            n += len(chosen)
             if n >= WORDS_PER_SEND:
                 yield from sent()
                 held, n = {}, 0
@@ -97,7 +112,7 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for lang, words in words_by_language(batches):
         n = np.bincount(words.word, minlength=len(words.distinct))
         columns = [pa.array([lang] * len(n), pa.string()), words.distinct.cast(pa.large_string()).cast(pa.string()), pa.array(n)]
-        yield pa.RecordBatch.from_arrays(columns, schema=COUNT)
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(bit_of(words.hash))], names=[*COUNT.names, "bit"])
 
 
 def add_up(entries: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,15 +134,28 @@ def owner(entries: np.ndarray, hashes: np.ndarray, common: np.ndarray, parts: in
     return (key ^ key >> np.uint64(32)) % np.uint64(parts)
 
 
+def frequent_bits(words: DataFrame) -> np.ndarray:
+    """Whether any of ``words`` has each bit."""
+    position = F.col("bit") + 1
+    maps = words.groupBy(F.bitmap_bucket_number(position).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(position)))
+    table = np.zeros((1 << HASH_BITS) // 8, dtype=np.uint8)
+    for at, bits in maps.toLocalIterator():  # one row for each 4 kB of the table
+        table[(at - 1) * len(bits) : at * len(bits)] = np.frombuffer(bits, dtype=np.uint8)
+    return np.unpackbits(table, bitorder="little").view(bool)
+
+
 def stripe_packets(lang: str, words: Sent, common: set[bytes], parts: int) -> Iterator[dict]:
     """The stripes of some texts, by the part that adds them up."""
     distinct = [b"", *words.distinct.to_pylist()]
-    hashes = np.zeros(len(distinct), dtype=np.uint64)
-    hashes[words.word + 1] = words.hash
-    entries = np.zeros((len(words.word), LONGEST), dtype=np.uint32)
+    hashes = np.insert(words.hash, 0, 0)
+    n = len(words.word)
+    pairs = np.flatnonzero(np.diff(words.place) == 1)
+    entries = np.zeros((len(pairs), LONGEST), dtype=np.uint32)
     for k in range(LONGEST):
-        same = words.piece[k:] == words.piece[: len(words.piece) - k]
-        entries[: len(same), k] = np.where(same, words.word[k:] + 1, 0)
+        after = np.minimum(pairs + k, n - 1)
+        entries[:, k] = np.where(words.place[after] - words.place[pairs] == k, words.word[after] + 1, 0)
+    if not len(pairs):
+        return
     entries, counts = add_up(entries, np.ones(len(entries), dtype=np.int64))
     part = owner(entries, hashes, np.array([w in common for w in distinct]), parts)
     order = np.argsort(part, kind="stable")
@@ -170,18 +198,20 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> tuple[DataFrame, DataFram
     """``lang, phrase, n`` of all phrases of up to four words that stand at least ``least`` times, and ``lang, n`` of all words."""
     ship_package()
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string"))
-    counted = texts.mapInArrow(count_words, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    words = stage_table(counted, "words")
+    counted = texts.mapInArrow(count_words, "lang string, phrase string, n long, bit long").groupBy("lang", "phrase")
+    words = stage_table(counted.agg(F.sum("n").alias("n"), F.first("bit").alias("bit")), "words")
     sizes = words.groupBy("lang").agg(F.sum("n").alias("n"))
     total = sizes.agg(F.sum("n")).first()[0] or 0
     common: dict[str, set[bytes]] = {}
     for r in words.filter(F.col("n") * COMMON_SHARE >= total).collect():  # at most COMMON_SHARE rows
         common.setdefault(r["lang"], set()).add(r["phrase"].encode())
     parts = 1 + total // WORDS_PER_GROUP
+    often = words.filter(F.col("n") >= least)
+    packed = np.packbits(frequent_bits(often))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = {"lang": pa.string(), "part": pa.int32(), "words": pa.binary(), "entries": pa.binary(), "counts": pa.binary()}
-        for lang, sent in words_by_language(batches):
+        for lang, sent in words_by_language(batches, np.unpackbits(packed).view(bool)):
             yield pa.RecordBatch.from_pylist(list(stripe_packets(lang, sent, common.get(lang, set()), parts)), pa.schema(kinds))
 
     def merge(packets: pa.Table) -> pa.Table:
@@ -189,7 +219,7 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> tuple[DataFrame, DataFram
 
     merged = texts.mapInArrow(build, PACKET).groupBy("lang", "part").applyInArrow(merge, "lang string, phrase string, n long")
     longer = merged.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return words.unionByName(longer).filter(F.col("n") >= least), sizes
+    return often.drop("bit").unionByName(longer.filter(F.col("n") >= least)), sizes
 
 
 def collocations(docs: DataFrame, least: int = 30, redundant: float = 0.8, most: int = 2000) -> DataFrame:
