@@ -23,7 +23,6 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +30,12 @@ from pyspark.sql import types as T
 
 from ..functions.shipping import ship_package
 from ..sources.tables import read_table
-from .words import SHARD_BYTES, byte_class, find_words, slices, text_bytes
+from .words import byte_class, find_words, slices, text_bytes
 
 ALPHANUMERIC = byte_class("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
 WORD = re.compile(r"[0-9A-Za-z\u0080-\U0010FFFF]+")
 SAMPLE = 8
+SHARD_BYTES = 2 << 20
 END, GAP, FIRST_WORD = 0, 1, 2
 FOUND = "struct<n_words: bigint, spans: array<struct<start: bigint, stop: bigint>>, items: array<string>>"
 
@@ -48,7 +48,7 @@ class WaveletTree:
         self.ones, self.zeros = [], []
         for level in reversed(range(self.bits)):
             bit = symbols >> level & 1
-            self.ones.append(np.concatenate([[0], np.cumsum(bit)]))
+            self.ones.append(np.insert(np.cumsum(bit, dtype=np.int32), 0, 0))
             self.zeros.append(len(symbols) - int(bit.sum()))
             symbols = np.concatenate([symbols[bit == 0], symbols[bit == 1]])
 
@@ -193,11 +193,11 @@ def merge_spans(a: list[tuple[int, int]], b: list[tuple[int, int]]) -> list[tupl
 
 def with_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text", out: str = "contamination",
-    block_bytes: int = 32 << 20,
+    block_bytes: int = 32 << 20, cut: bool = False,
 ) -> DataFrame:
     """``docs`` with ``out``: its word count, the word spans that benchmark items cover, and those items.
 
-    ``benchmark`` has ``item_id`` and ``text``.
+    ``benchmark`` has ``item_id`` and ``text``.  With ``cut``, the spans are also cut out of ``text``.
     """
     ship_package()
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("name"), F.col("text").cast("string").alias("text"))
@@ -209,7 +209,7 @@ def with_contamination(
         own = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).filter("text is not null")
         phrases = Phrases([tuple(r) for r in own.collect()], window)
 
-        def search(batches: Iterator[pa.RecordBatch], phrases: Phrases = phrases) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], phrases: Phrases = phrases, cut: bool = cut and block == blocks - 1) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in slices(batch, text, SHARD_BYTES):
                     rows = []
@@ -220,7 +220,12 @@ def with_contamination(
                             names = names | set(was["items"])
                         rows.append({"n_words": int(n), "spans": [{"start": a, "stop": b} for a, b in spans], "items": sorted(names)})
                     at = part.schema.get_field_index(out)
-                    yield part.set_column(at, part.schema.field(at), pa.array(rows, part.schema.field(at).type))
+                    part = part.set_column(at, part.schema.field(at), pa.array(rows, part.schema.field(at).type))
+                    if cut:
+                        texts = [cut_spans(t, r["spans"]) if r["spans"] else t for t, r in zip(part.column(text).to_pylist(), rows)]
+                        at = part.schema.get_field_index(text)
+                        part = part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type))
+                    yield part
 
         found = found.mapInArrow(search, schema)
     return found
@@ -243,14 +248,7 @@ def cut_spans(text: str, spans: list[dict]) -> str:
 
 def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text") -> DataFrame:
     """``docs`` with every benchmark passage cut out of ``text``; the rest of a text stays as it is."""
-    ship_package()
-
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([cut_spans(t, s) if t and len(s) else t for t, s in zip(texts, spans)], dtype="object")
-
-    found = with_contamination(docs, benchmark, window, text, "_contamination")
-    return found.withColumn(text, cut(text, "_contamination.spans")).drop("_contamination")
+    return with_contamination(docs, benchmark, window, text, "_contamination", cut=True).drop("_contamination")
 
 
 def contamination_job(spark, data_dir: str) -> DataFrame:
