@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage, output_dir
+from ..session import cut_lineage, store_version
 from ..sources import forecasts as fc
 from ..sources import panel as pn
 from ..sources.tables import table_path
@@ -19,8 +19,8 @@ from . import inputs
 
 def ingest_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check, deduplicate and clean the raw loads; write the panel by month."""
-    out = output_dir(spark, "current_panel", data_dir)
-    return pn.ingest_panel(spark, table_path(data_dir, "stock_months"), out)
+    raw = table_path(data_dir, "stock_months")
+    return store_version(spark, "current_panel", data_dir, lambda out: pn.ingest_panel(spark, raw, out))
 
 
 def quarantine_panel_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +36,12 @@ def panel_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_forecasts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the latest forecast per model, firm and month; write by model."""
-    out = output_dir(spark, "current_forecasts", data_dir)
-    fc.write_forecasts(inputs.forecasts(spark, data_dir), out)
-    return fc.read_forecast_table(spark, out)
+
+    def write(out: str) -> DataFrame:
+        fc.write_forecasts(inputs.forecasts(spark, data_dir), out)
+        return fc.read_forecast_table(spark, out)
+
+    return store_version(spark, "current_forecasts", data_dir, write)
 
 
 def orphan_forecasts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,24 +53,21 @@ def orphan_forecasts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 DEFAULT_CUTOFF = dt.datetime(2024, 1, 1, 0, 0, 0)
 
 
-def upsert_panel_loads_job(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Merge the loads delivered at or after ``cutoff`` into the panel built before it.
+def upsert_panel_loads(spark: SparkSession, data_dir: str, table: str, cutoff: dt.datetime) -> DataFrame:
+    """Merge the loads delivered at or after ``cutoff`` into ``table``, built from those before it.
 
-    The table before the cutoff is written first; the merge then rewrites
-    only the months the delivery touches (dynamic partition overwrite), from
-    a checkpointed copy so the job never overwrites what it is reading.
-    Returns one row per delivered firm-month with ``insert`` or ``update``.
+    Only the months that the delivery touches are read, merged and rewritten
+    (dynamic partition overwrite), from a checkpointed copy so that the job
+    never overwrites what it is reading.
     """
     raw = inputs.raw_panel(spark, data_dir)
     cut = F.timestamp_seconds(F.lit(calendar.timegm(cutoff.timetuple())))
-    table = output_dir(spark, "upsert_panel", data_dir)
     pn.write_panel(pn.current_panel(raw.filter(F.col(LOADED_AT) < cut)), table)
-    existing = pn.read_panel_table(spark, table)
-    delivery = raw.filter(F.col(LOADED_AT) >= cut)
+    delivery = cut_lineage(raw.filter(F.col(LOADED_AT) >= cut))
+    touched = delivery.select(F.last_day(TIME).alias(TIME)).distinct()
+    existing = pn.read_panel_table(spark, table).join(F.broadcast(touched), TIME, "left_semi")  # one row per month
     merged, actions = pn.merge_delivery(existing, delivery)
-    touched = actions.select(TIME).distinct()
-    changed = cut_lineage(merged.join(touched, TIME, "left_semi"))
-    actions = cut_lineage(actions)
+    changed, actions = cut_lineage(merged), cut_lineage(actions)
     (
         changed.select(*PANEL_COLUMNS)
         .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), TIME, ID)
@@ -79,6 +79,12 @@ def upsert_panel_loads_job(spark: SparkSession, data_dir: str, cutoff: dt.dateti
     return actions
 
 
+def upsert_panel_loads_job(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Merge the newest delivery into the panel before it; one row per delivered firm-month, ``insert`` or ``update``."""
+    return store_version(spark, "upsert_panel", data_dir, lambda table: upsert_panel_loads(spark, data_dir, table, cutoff))
+
+
 def ingest_vendor_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor's text-typed loads as a typed current panel, written as a table."""
-    return ingest_vendor_panel(spark, table_path(data_dir, "vendor_months"), output_dir(spark, "vendor_panel", data_dir))
+    raw = table_path(data_dir, "vendor_months")
+    return store_version(spark, "vendor_panel", data_dir, lambda out: ingest_vendor_panel(spark, raw, out))

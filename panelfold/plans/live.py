@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import linear, preprocess
 from ..operators import portfolio as pf
-from ..session import output_dir
+from ..session import latest_version, store_version
 from ..spec import FEATURES, ID, TIME
 from . import inputs, prepare
 from .linear_models import ridge_fits, validation_curve
@@ -22,7 +22,7 @@ def store_model(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     data, fits, settings = ridge_fits(spark, data_dir)
     chosen = validation_curve(data, fits, settings).filter("chosen").select("setting_id")
     fits.join(chosen, "setting_id", "left_semi").coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "model"))
-    params = prepare.stored_params(spark, output_dir(spark, "prepared_impute_first", data_dir))
+    params = prepare.stored_params(spark, latest_version(spark, "prepared_impute_first", data_dir))
     params.coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "params"))
 
 
@@ -48,6 +48,5 @@ def newest_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_new_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = output_dir(spark, "live_model", data_dir)
-    store_model(spark, data_dir, out)
-    return score_stored(newest_month(spark, data_dir), out)
+    store_version(spark, "live_model", data_dir, lambda out: store_model(spark, data_dir, out))
+    return score_stored(newest_month(spark, data_dir), latest_version(spark, "live_model", data_dir))

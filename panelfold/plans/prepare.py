@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import clip, signed_log
 from ..operators import encode, folds, preprocess, profile
-from ..session import cut_lineage, output_dir
+from ..session import cut_lineage, store_version
 from ..sources.tables import backtest_runs, feature_catalog, split_bounds, split_plan, table_path
 from ..spec import COUNTRY, FEATURES, ID, SIZE_GROUP, TARGET, TIME
 from . import inputs
@@ -23,10 +23,12 @@ def labelled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temporal_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label rows train, valid or test and write the panel partitioned by split."""
-    out = output_dir(spark, "panel_by_split", data_dir)
-    labelled = labelled_panel(spark, data_dir)
-    labelled.repartitionByRange(TIME, ID).write.mode("overwrite").partitionBy("split").parquet(out)
-    return spark.read.parquet(out).select(ID, TIME, "split")
+
+    def write(out: str) -> DataFrame:
+        labelled_panel(spark, data_dir).repartitionByRange(TIME, ID).write.partitionBy("split").parquet(out)
+        return spark.read.parquet(out).select(ID, TIME, "split")
+
+    return store_version(spark, "panel_by_split", data_dir, write)
 
 
 def panel_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +105,12 @@ def train_long(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_median_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training medians per feature, stored as a parameter table."""
     med = preprocess.fit_median(train_long(spark, data_dir)).select("feature", "n_obs", "median", "all_missing")
-    out = output_dir(spark, "impute_median_params", data_dir)
-    med.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+
+    def write(out: str) -> DataFrame:
+        med.write.parquet(out)
+        return spark.read.parquet(out)
+
+    return store_version(spark, "impute_median_params", data_dir, write)
 
 
 def skew_screen_job(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
@@ -228,8 +233,8 @@ def stored_params(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def prepare_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_dataset(spark, data_dir, output_dir(spark, "prepared_impute_first", data_dir), preprocess.IMPUTE_FIRST)
+    return store_version(spark, "prepared_impute_first", data_dir, lambda out: prepare_dataset(spark, data_dir, out, preprocess.IMPUTE_FIRST))
 
 
 def prepare_dataset_log_first_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_dataset(spark, data_dir, output_dir(spark, "prepared_log_first", data_dir), preprocess.LOG_FIRST)
+    return store_version(spark, "prepared_log_first", data_dir, lambda out: prepare_dataset(spark, data_dir, out, preprocess.LOG_FIRST))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import evaluate as ev
 from ..operators import portfolio as pf
-from ..session import cut_lineage, output_dir
+from ..session import cut_lineage, store_version
 from ..sources.results import write_wide_csv
 from ..spec import ID, TARGET, TIME
 from . import inputs
@@ -123,8 +123,7 @@ def portfolio_returns_wide_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     market = pf.market_benchmark(inputs.panel(spark, data_dir, [TARGET]), TARGET).select(TIME, F.col("ret").alias("market"))
     wide = wide.join(market, TIME, "left").select(TIME, *EXPORTED_MODELS, "market")
-    out = output_dir(spark, "portfolio_returns_wide", data_dir)
-    write_wide_csv(wide, out, order_by=TIME)
+    store_version(spark, "portfolio_returns_wide", data_dir, lambda out: write_wide_csv(wide, out, order_by=TIME))
     return wide
 
 
