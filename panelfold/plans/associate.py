@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.linkage import leaf_order, row_distance
 from ..operators import association as assoc
 from ..operators import selection
 from ..session import cut_lineage
+from ..sources.tables import table_path
 from ..spec import CATEGORICALS, FEATURES, ID, TIME
 from . import inputs
 
@@ -57,6 +62,30 @@ def association_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(F.col("a").alias("col_a"), F.col("b").alias("col_b"), "kind", "value")
 
 
+def order_by_dendrogram(matrix: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``col_a, col_b, value`` with the positions of both columns among the leaves of the matrix's dendrogram.
+
+    Columns are alike when their absolute values towards all columns are; ties follow ``names``.
+    The matrix has one row per pair of columns, so the driver can hold it.
+    """
+    at = {name: i for i, name in enumerate(names)}
+    values = np.full((len(names), len(names)), np.nan)
+    for a, b, value in matrix.select("col_a", "col_b", "value").collect():
+        values[at[a], at[b]] = np.nan if value is None else abs(value)
+    places = [(names[i], k + 1) for k, i in enumerate(leaf_order(row_distance(values)))]
+    place = F.broadcast(matrix.sparkSession.createDataFrame(places, "name string, pos int"))
+    out = matrix.join(place.toDF("col_a", "pos_a"), "col_a").join(place.toDF("col_b", "pos_b"), "col_b")
+    return out.select("col_a", "col_b", "pos_a", "pos_b", "value")
+
+
+def ordered_association_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The association matrix with related characteristics, codes and the date side by side."""
+    matrix = cut_lineage(association_matrix_job(spark, data_dir))
+    columns = spark.read.parquet(table_path(data_dir, "stock_months")).columns
+    names = {DATE_AS_NUMBER, *FEATURES, *CATEGORICALS}
+    return order_by_dendrogram(matrix, [c for c in columns if c in names])
+
+
 def feature_ic_job(spark: SparkSession, data_dir: str, min_rows: int = 30) -> DataFrame:
     ics = selection.monthly_feature_ic(inputs.train_panel(spark, data_dir), FEATURES, min_rows=min_rows)
     return selection.mean_feature_ic(ics, FEATURES)
