@@ -112,7 +112,12 @@ def pairwise_moments(
 
     ship_package()
     present = [F.col(c).cast("double").alias(c) for c in cols]
-    partial = df.select(*keys, *present).mapInPandas(reduce, schema)
+    rows = df.select(*keys, *present)
+    if keys:
+        # A group's rows side by side, so that few tasks send sums for it; a large group still spreads over many.
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartitionByRange(tasks, *keys, F.xxhash64(*cols))
+    partial = rows.mapInPandas(reduce, schema)
     merged = partial.groupBy(*keys, "a", "b").agg(
         *[F.sum(f).alias(f) for f in ("n", "sa", "sb", "saa", "sbb", "sab")],
         F.min("min_a").alias("min_a"), F.max("max_a").alias("max_a"),
