@@ -14,12 +14,6 @@ def finite_or_null(c: Column | str) -> Column:
     return F.when(F.isnan(c) | (c == F.lit(INF)) | (c == F.lit(-INF)), F.lit(None)).otherwise(c)
 
 
-def is_finite(c: Column | str) -> Column:
-    """True when the value is not NULL, not NaN and not infinite."""
-    c = F.col(c) if isinstance(c, str) else c
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(INF))
-
-
 def signed_log(c: Column | str) -> Column:
     """sign(x) * ln(1 + |x|); NULL stays NULL."""
     c = F.col(c) if isinstance(c, str) else c
@@ -60,8 +54,3 @@ def bias_corrected_skewness(n: Column, g1: Column, sd_pop: Column) -> Column:
         .when(sd_pop.isNull() | (sd_pop == 0), F.lit(0.0))
         .otherwise(g1 * F.sqrt(n * (n - 1)) / (n - 2))
     )
-
-
-def annualized(mean_ret: Column, sd: Column) -> tuple[Column, Column]:
-    """Annualised mean and volatility of monthly returns."""
-    return mean_ret * 12.0, sd * F.sqrt(F.lit(12.0))

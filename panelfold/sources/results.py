@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -31,7 +30,3 @@ def read_wide_csv(
     )
     wide = spark.read.schema(schema).option("header", True).csv(path)
     return wide.unpivot([label], list(value_columns), "name", "value")
-
-
-def write_long_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", True).csv(path)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 ID = "id"
 TIME = "eom"
 TARGET = "ret_exc_lead1m"
@@ -33,20 +31,3 @@ CATEGORICALS: tuple[str, ...] = (COUNTRY, SIZE_GROUP, INDUSTRY)
 PANEL_COLUMNS: tuple[str, ...] = (
     (ID, TIME, COUNTRY, INDUSTRY, SIZE_GROUP, TARGET) + FEATURES + (LOADED_AT,)
 )
-
-
-@dataclass(frozen=True)
-class PanelSpec:
-    """Names of the key, time, target, feature and categorical columns of a panel."""
-
-    id: str = ID
-    time: str = TIME
-    target: str = TARGET
-    features: tuple[str, ...] = FEATURES
-    categoricals: tuple[str, ...] = field(default=CATEGORICALS)
-
-    def with_features(self, features) -> "PanelSpec":
-        return PanelSpec(self.id, self.time, self.target, tuple(features), self.categoricals)
-
-
-DEFAULT_SPEC = PanelSpec()
