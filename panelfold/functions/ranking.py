@@ -2,10 +2,10 @@
 
 Both come from one small idea: count the rows of each distinct value, then add
 the counts up in value order.  ``value_ranks`` does this without ever sorting a
-group in one task.  Values fall into bands of nearly equal size on a log scale,
-so a band boundary needs no look at the data; counts are added up inside each
-band, and the bands of a group, whose number has a fixed limit, are added up in
-turn.  A value that a third of all rows share is one row of that table.
+large group in one task.  Borders taken from the values themselves cut a large
+group into slices of similar length, however close its values lie; counts are
+added up inside each slice, and the few slices of a group are added up in turn.
+A value that a third of all rows share is one row of that table.
 """
 
 from __future__ import annotations
@@ -17,17 +17,29 @@ from pyspark.sql import functions as F
 
 from .grouping import join_groups
 
-# Bands per factor e of magnitude; neighbours differ by about a thousandth.
-BANDS = 1024
-# Above every band number of a double's magnitude, whose logarithm lies within +-746.
-BAND_OFFSET = 750.0 * BANDS
+# Distinct values in a slice, on average.
+SLICE_VALUES = 50_000
 
 
-def value_band(value: Column) -> Column:
-    """A number that never falls as ``value`` rises: one of a fixed set, whatever the data."""
-    x = value.cast("double")
-    magnitude = F.rint(F.ln(F.abs(x)) * BANDS) + BAND_OFFSET
-    return F.when(x > 0, magnitude).when(x < 0, -magnitude).when(x == 0, F.lit(0.0)).otherwise(F.lit(float("-inf")))
+def slices_below(borders: Column, value: Column) -> Column:
+    """How many of the sorted, non-empty ``borders`` are at most ``value``, by binary search."""
+    halvings = F.sequence(F.ceil(F.log2(F.size(borders) + 1)).cast("int") - 1, F.lit(0), F.lit(-1))
+    steps = F.transform(halvings, lambda k: F.pow(F.lit(2.0), k).cast("int"))
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(borders, at + step - 1) <= value, at + step).otherwise(at)
+    )
+
+
+def with_slices(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Number the slice of each distinct value in ``_slice``; it never falls as the value rises.
+
+    The hash of a value decides whether it is a border, so about one in
+    ``SLICE_VALUES`` is, and every reading of the data finds the same ones.
+    """
+    is_border = F.col(value).isNotNull() & (F.pmod(F.xxhash64(value), F.lit(SLICE_VALUES)) == 0)
+    borders = counts.filter(is_border).groupBy(*by).agg(F.sort_array(F.collect_list(value)).alias("_borders"))
+    found = F.when(F.col("_borders").isNull() | F.col(value).isNull(), 0).otherwise(slices_below(F.col("_borders"), F.col(value)))
+    return join_groups(counts, borders, by, "left").withColumn("_slice", found).drop("_borders")
 
 
 def value_ranks(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -36,17 +48,17 @@ def value_ranks(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     Returns ``(by..., value, _same, _below, _n)``.  NULL values have one row per
     group with ``_same`` 0 and count for nobody.  NaN sorts above all numbers.
     """
-    counts = df.groupBy(*by, value).agg(F.count(value).alias("_same")).withColumn("_band", value_band(F.col(value)))
-    lower = Window.partitionBy(*by, "_band").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    counts = with_slices(df.groupBy(*by, value).agg(F.count(value).alias("_same")), by, value)
+    lower = Window.partitionBy(*by, "_slice").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     inside = counts.withColumn("_lower", F.coalesce(F.sum("_same").over(lower), F.lit(0)))
-    # At most a fixed number of bands per group, so these windows stay small.
+    # A group has one slice for every SLICE_VALUES distinct values, so these windows stay small.
     group = Window.partitionBy(*by)
-    before = group.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
-    bands = counts.groupBy(*by, "_band").agg(F.sum("_same").alias("_in_band")).select(
-        *by, "_band", F.coalesce(F.sum("_in_band").over(before), F.lit(0)).alias("_before"),
-        F.sum("_in_band").over(group).alias("_n"),
+    before = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = counts.groupBy(*by, "_slice").agg(F.sum("_same").alias("_in_slice")).select(
+        *by, "_slice", F.coalesce(F.sum("_in_slice").over(before), F.lit(0)).alias("_before"),
+        F.sum("_in_slice").over(group).alias("_n"),
     )
-    return join_groups(inside, bands, [*by, "_band"]).select(
+    return join_groups(inside, slices, [*by, "_slice"]).select(
         *by, value, "_same", (F.col("_before") + F.col("_lower")).alias("_below"), "_n"
     )
 
