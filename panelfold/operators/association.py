@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.grouping import join_groups, with_totals
 from ..functions.moments import pairwise_moments, with_pearson
 from ..functions.ranking import with_average_ranks
 from ..session import cut_lineage
@@ -53,7 +54,11 @@ def spearman_matrix(
     Pearson's correlation of two rank columns is taken over rows where both
     are present.  Undefined results become 0; the diagonal is 1.
     """
-    ranks = rank_columns(df, row_key, columns, by)
+    return correlate_ranks(rank_columns(df, row_key, columns, by), columns, by)
+
+
+def correlate_ranks(ranks: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``spearman_matrix`` of columns that hold ranks already."""
     m = pairwise_moments(ranks, columns, by, upper_only=True)
     upper = with_pearson(m, "rho").select(*by, "a", "b", F.coalesce("rho", F.lit(0.0)).alias("rho"))
     lower = upper.filter(F.col("a") != F.col("b")).select(*by, F.col("b").alias("a"), F.col("a").alias("b"), "rho")
@@ -61,6 +66,57 @@ def spearman_matrix(
     return full.withColumn("rho", F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(F.col("rho")))
 
 
+def shape_information(ranks: DataFrame, features: Sequence[str], target: str, by: Sequence[str]) -> DataFrame:
+    """What each feature tells about ``target`` by a relation of any shape, in nats: ``(by..., feature, information)``.
+
+    The mutual information of quantile bins, less what unrelated columns show
+    on average; 0 unless it clearly exceeds that.  ``ranks`` holds average
+    ranks, so equal values share a bin.  A column has 3 to 10 bins, with about
+    five rows in a cell of two columns.  The rows are reduced to one count for
+    each feature and cell.
+    """
+    counted = with_totals(ranks, by, **{f"_n_{c}": F.count(c) for c in (*features, target)})
+
+    def bin_of(column: str) -> Column:
+        n = F.col(f"_n_{column}")
+        bins = F.least(F.lit(10), F.greatest(F.lit(3), F.floor(F.sqrt(n / 5))))
+        return F.floor((F.col(column) - 0.5) * bins / n).cast("int")
+
+    binned = counted.select(*by, bin_of(target).alias("_y"), *[bin_of(f).alias(f) for f in features])
+    long = binned.filter(F.col("_y").isNotNull()).unpivot([*by, "_y"], list(features), "feature", "_x").filter(F.col("_x").isNotNull())
+    key = [*by, "feature"]
+    cells = long.groupBy(*key, "_x", "_y").agg(F.count(F.lit(1)).alias("_xy"))
+    # A feature has at most a hundred cells, so these windows are small, and one shuffle serves them all.
+    within = {"_n": key, "_of_x": [*key, "_x"], "_of_y": [*key, "_y"]}
+    cells = cells.repartition(*key).withColumns({name: F.sum("_xy").over(Window.partitionBy(*k)) for name, k in within.items()})
+    told = F.sum(F.col("_xy") / F.col("_n") * F.ln(F.col("_xy") * F.col("_n") / (F.col("_of_x") * F.col("_of_y"))))
+    freedom = (F.size(F.collect_set("_x")) - 1) * (F.size(F.collect_set("_y")) - 1)
+    found = cells.groupBy(*key).agg(told.alias("_told"), freedom.alias("_free"), F.first("_n").alias("_n"))
+    # Twice n times the information of unrelated columns has mean _free and variance 2 * _free.
+    clear = (F.col("_free") > 0) & (2 * F.col("_n") * F.col("_told") > F.col("_free") + 3 * F.sqrt(2 * F.col("_free")))
+    return found.select(*key, F.when(clear, F.col("_told") - F.col("_free") / (2 * F.col("_n"))).otherwise(0.0).alias("information"))
+
+
+def relation_matrix(
+    df: DataFrame, row_key: Sequence[str], features: Sequence[str], target: str, by: Sequence[str]
+) -> DataFrame:
+    """``spearman_matrix`` of the features and ``target``, with each feature's ``relevance`` beside its pair with the target.
+
+    Relevance, in nats, is the larger of what the rank correlation tells about
+    the target, ``-ln(1 - rho^2) / 2``, and ``shape_information``, which also
+    sees effects that rise and fall.
+    """
+    columns = [*features, target]
+    ranks = cut_lineage(rank_columns(df, row_key, columns, by))
+    told = shape_information(ranks, features, target, by)
+    ends = F.array(F.struct(F.col("feature").alias("a"), F.lit(target).alias("b")), F.struct(F.lit(target).alias("a"), F.col("feature").alias("b")))
+    told = told.select(*by, "information", F.inline(ends))
+    matrix = join_groups(correlate_ranks(ranks, columns, by), told, [*by, "a", "b"], "left")
+    monotone = -F.ln(F.greatest(1 - F.col("rho") ** 2, F.lit(1e-12))) / 2
+    to_target = (F.col("a") == target) != (F.col("b") == target)
+    return matrix.withColumn("relevance", F.when(to_target, F.greatest(monotone, "information"))).drop("information")
+
+
 def correlation_ratio(
     df: DataFrame, categories: Sequence[str], numbers: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from panelfold.operators import linear, reduced, selection
-from panelfold.operators.association import spearman_matrix
+from panelfold.operators.association import relation_matrix
 from panelfold.plans import live, transfer
 from panelfold.spec import FEATURES
 
@@ -97,7 +97,7 @@ def test_reduced_ridges_match_ridge_on_built_columns(spark):
     y = x @ [1.0, 0.0, 0.5, 0.0] + rng.normal(size=n) * 0.1
     rows = spark.createDataFrame(pd.DataFrame(x, columns=feats).assign(y=y, id=range(n), w=1))
     mom, shift = linear.moments(rows, feats, "y", ["w"])
-    rho = spearman_matrix(rows, ["id"], [*feats, "y"], ["w"])
+    rho = relation_matrix(rows, ["id"], feats, "y", ["w"])
     variants = spark.createDataFrame(
         [(1, "ridge_all", 0, "", 0.0), (1, "ridge_pca", 3, "mean+pc1", 0.0), (1, "ridge_sel", 0, "", 0.8)],
         "w long, model string, n_clusters int, zoo_method string, corr_limit double",
