@@ -112,6 +112,21 @@ def traded_volume(weighted: DataFrame, series: str = "model", key: str = ID, tim
     return changes.groupBy(series, time).agg(F.sum("_change").alias("traded"))
 
 
+def return_by_group(weighted: DataFrame, group: str, by: str = "model", target: str = "y", time: str = TIME) -> DataFrame:
+    """Exposure and annual return of each part of a portfolio: ``(by, group, n_firms, exposure, ann_ret)``.
+
+    Both are averages over all months in which the portfolio has weights.  Rows
+    without a group count as ``unknown``.
+    """
+    held = weighted.filter(F.col("weight").isNotNull()).withColumn(group, F.coalesce(group, F.lit("unknown")))
+    months = held.select(by, time).distinct().groupBy(by).agg(F.count(F.lit(1)).alias("_months"))
+    firms = held.groupBy(by, group, ID).agg(F.sum(F.abs("weight")).alias("_gross"), F.sum(F.col("weight") * F.col(target)).alias("_ret"))
+    parts = firms.groupBy(by, group).agg(F.count(F.lit(1)).alias("n_firms"), F.sum("_gross").alias("_gross"), F.sum("_ret").alias("_ret"))
+    return parts.join(months, by).select(
+        by, group, "n_firms", (F.col("_gross") / F.col("_months")).alias("exposure"), (12 * F.col("_ret") / F.col("_months")).alias("ann_ret")
+    )
+
+
 def market_benchmark(panel: DataFrame, target: str, time: str = TIME) -> DataFrame:
     """Equal-weighted mean target per month with at least one target."""
     return (

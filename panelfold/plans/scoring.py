@@ -9,7 +9,7 @@ from ..operators import evaluate as ev
 from ..operators import portfolio as pf
 from ..session import cut_lineage, store_version
 from ..sources.results import write_wide_csv
-from ..spec import ID, TARGET, TIME
+from ..spec import ID, SIZE_GROUP, TARGET, TIME
 from . import inputs
 
 WEIGHT_COLUMNS = ("model", ID, TIME, "weight")
@@ -51,6 +51,13 @@ def portfolio_turnover_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def return_by_firm_size_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's return comes from firms large enough to trade."""
+    weighted = pf.rank_weights(scored_once(spark, data_dir))
+    sizes = inputs.panel(spark, data_dir, [SIZE_GROUP]).select(ID, TIME, SIZE_GROUP)
+    return pf.return_by_group(cut_lineage(weighted.join(sizes, [ID, TIME], "left")), SIZE_GROUP)
+
+
 def market_benchmark_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.market_benchmark(inputs.panel(spark, data_dir, [TARGET]), TARGET).select(TIME, "n", "ret")
 
