@@ -81,5 +81,5 @@ def transfer_scores(
 def country_transfer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How US-trained, locally trained and pooled ridge models do in every market of the vendor's panel."""
     panel = vendor_panel(spark.read.parquet(table_path(data_dir, "vendor_months")))
-    rows = folds.temporal_split(panel, split_bounds(spark, data_dir))
+    rows = cut_lineage(folds.temporal_split(panel, split_bounds(spark, data_dir)))
     return transfer_scores(rows, feature_catalog(spark, data_dir).select("feature", "skewed"))
