@@ -62,3 +62,16 @@ def test_monthly_ics(rows, monkeypatch):
     ics = both_ways(monkeypatch, job, ["w", "feature", "eom"])
     # The second month of the first group has 12 rows, and one feature has no values.
     assert ics.groupby("w").size().tolist() == [3, 6]
+
+
+def test_relations_with_the_target(rows, monkeypatch):
+    job = lambda: association.relation_matrix(rows, ["id"], ["a", "b", "level", "gone"], "y", ["w"])
+    found = both_ways(monkeypatch, job, ["w", "a", "b"])
+    assert len(found) == 50 and found["relevance"].notna().sum() == 16
+
+
+def test_relations_in_tasks_do_not_store_ranks(rows, monkeypatch):
+    stored = []
+    monkeypatch.setattr(association, "cut_lineage", lambda df: stored.append(df) or df)
+    assert association.relation_matrix(rows, ["id"], ["a", "b"], "y", ["w"]).count() == 18
+    assert not stored
