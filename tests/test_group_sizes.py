@@ -5,9 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from panelfold.functions import grouping
-from panelfold.operators import association, portfolio, preprocess, selection
+from panelfold.operators import association, portfolio, preprocess, selection, windowed
 
 FEATURES = ["a", "b", "gone", "level"]
 
@@ -75,3 +76,18 @@ def test_relations_in_tasks_do_not_store_ranks(rows, monkeypatch):
     monkeypatch.setattr(association, "cut_lineage", lambda df: stored.append(df) or df)
     assert association.relation_matrix(rows, ["id"], ["a", "b"], "y", ["w"]).count() == 18
     assert not stored
+
+
+def test_ridge_results_of_windows(rows, monkeypatch):
+    split = rows.withColumn("role", F.when(F.col("id") % 3 == 0, "test").otherwise("train"))
+    job = lambda: windowed.ridge_results(split, ["w"], [(1, 0.5), (2, 50.0)], ["a", "b", "level"], max_w=0.1, target="y")
+    found = both_ways(monkeypatch, job, ["w", "setting_id", "eom"])
+    assert len(found) == 8 and found["ret"].notna().all() and found["n"].sum() == 2 * 24
+
+
+def test_monthly_results_of_fits(spark, rows, monkeypatch):
+    fits = [(w, name, cap, 0.1, [1.0, k]) for w in (1, 2) for name, cap, k in (("up", 0.05, 2.0), ("down", 0.5, -2.0))]
+    fits = spark.createDataFrame(fits, "w int, name string, max_w double, intercept double, coefs array<double>")
+    test = rows.fillna(0.0, ["a"])
+    found = both_ways(monkeypatch, lambda: windowed.monthly_results(test, fits, ["w"], ["a", "b"], "y"), ["w", "name", "eom"])
+    assert len(found) == 8 and found["ic"].abs().between(0, 1).all()
