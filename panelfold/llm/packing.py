@@ -11,18 +11,19 @@ the size of the corpus.  Pieces of one length are interchangeable: Spark numbers
 them, and the plan says which numbers go to which sequences.  The result is the
 one that best-fit decreasing gives over the whole corpus at once.
 
-A task tokenises each distinct word once, which is right for tokenizers whose
-tokens never reach across white space, and reads its texts in parts of about 2 MB.  Defined cases: a missing or empty
-text is one end token; repeated rows are packed like any other; an empty table
-gives an empty result.
+A worker tokenises each distinct word once for all its tasks, as far as its memory
+goes, which is right for tokenizers whose tokens never reach across white space.  It
+reads texts in parts of about 2 MB.  Defined cases: a missing or empty text is one
+end token; repeated rows are packed like any other; an empty table gives an empty
+result.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,19 +36,23 @@ from .common import stage_table
 from .words import NOT_WHITE, find_words, slices, text_bytes
 
 WORDS_AT_ONCE = 10_000
+# A control character that texts hardly ever have, as a word of its own.
+MARKER = b" \x01 "
 PART_BYTES = 2 << 20
-KNOWN_TOKENS = 2_000_000
+KNOWN_TOKENS = 6_000_000
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class WordTokens:
-    """Token ids by word hash, for the words that a task has met so far.
+    """Token ids by word hash, for the words that a worker has met so far.
 
     Once more than ``KNOWN_TOKENS`` ids are held, the words of the next part start afresh.
     """
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
+        mark = tokenizer.encode(MARKER.decode(), add_special_tokens=False).ids
+        self.mark = mark[0] if len(mark) == 1 else None
         self.forget()
 
     def forget(self) -> None:
@@ -55,19 +60,32 @@ class WordTokens:
         self.first = self.count = np.empty(0, dtype=np.int64)
         self.ids = np.empty(0, dtype="<u4")
 
-    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        ids, counts = array("I"), array("I")
-        for at in range(0, len(words), WORDS_AT_ONCE):
-            for word in self.tokenizer.encode_batch_fast(words[at : at + WORDS_AT_ONCE], add_special_tokens=False):
-                own = word.ids
-                ids.extend(own)
-                counts.append(len(own))
-        counts = np.array(counts, dtype=np.int64)
-        order = np.argsort(all_hashes := np.concatenate([self.hashes, hashes]))
-        self.hashes = all_hashes[order]
-        self.first = np.concatenate([self.first, np.cumsum(counts) - counts + len(self.ids)])[order]
-        self.count = np.concatenate([self.count, counts])[order]
-        self.ids = np.concatenate([self.ids, np.array(ids, dtype="<u4")])
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of ``words``, one after the other, and the number of ids of each.
+
+        One text of many words costs far less than as many texts, so a marker word stands behind each of them.
+        Should a word have the marker's token itself, all are tokenised one by one.
+        """
+        if self.mark is not None:
+            text = (MARKER.join(words) + MARKER).decode()
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+            at = np.flatnonzero(ids == self.mark)
+            if len(at) == len(words):
+                return np.delete(ids, at), np.diff(at, prepend=-1) - 1
+        each = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+        return np.array([i for own in each for i in own], dtype="<u4"), np.array([len(own) for own in each], dtype=np.int64)
+
+    def learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        """Add new words, whose ``hashes`` rise."""
+        if not words:
+            return
+        found = [self.encode(words[at : at + WORDS_AT_ONCE]) for at in range(0, len(words), WORDS_AT_ONCE)]
+        ids, counts = (np.concatenate(parts) for parts in zip(*found))
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.first = np.insert(self.first, at, np.cumsum(counts) - counts + len(self.ids))
+        self.count = np.insert(self.count, at, counts)
+        self.ids = np.concatenate([self.ids, ids])
 
     def of_texts(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The token ids of each text; only words not met before are tokenised."""
@@ -77,8 +95,8 @@ class WordTokens:
             self.forget()
         distinct, example, which = np.unique(words.hash, return_index=True, return_inverse=True)
         new = ~np.isin(distinct, self.hashes, assume_unique=True)
-        places = zip(words.start[example[new]].tolist(), words.end[example[new]].tolist())
-        self.learn(distinct[new], [data[a:b].tobytes().decode() for a, b in places])
+        places, text = zip(words.start[example[new]].tolist(), words.end[example[new]].tolist()), data.tobytes()
+        self.learn(distinct[new], [text[a:b] for a, b in places])
         known = np.searchsorted(self.hashes, distinct)[which]
         first, sizes = self.first[known], self.count[known]
         stops = np.concatenate([[0], np.cumsum(sizes)])
@@ -88,6 +106,14 @@ class WordTokens:
             yield flat[a:b]
 
 
+@lru_cache(maxsize=1)
+def known_words(tokenizer: str, changed: int) -> WordTokens:
+    """What this worker's tasks know of the words of the ``tokenizer`` file, which was ``changed`` at that time."""
+    from tokenizers import Tokenizer
+
+    return WordTokens(Tokenizer.from_file(tokenizer))
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0, keep_ids: bool = False) -> DataFrame:
     """One row per piece of at most ``capacity`` tokens: its place in the document, length and checksum.
 
@@ -97,10 +123,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     end = np.uint32(end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
-        known = WordTokens(Tokenizer.from_file(tokenizer))
+        known = known_words(tokenizer, os.stat(tokenizer).st_mtime_ns)
         kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())][: 5 + keep_ids]
         names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: 5 + keep_ids]
         for batch in batches:

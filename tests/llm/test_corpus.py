@@ -8,13 +8,14 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from panelfold.llm import quality
 from panelfold.llm.decontaminate import hit_words, remove_benchmark_passages, with_contamination
 from panelfold.llm.html import extract_main_text, main_text
-from panelfold.llm.packing import best_fit_plan, default_tokenizer, pack_documents
+from panelfold.llm.packing import WordTokens, best_fit_plan, default_tokenizer, pack_documents
 from panelfold.llm.quality import score_quality
 from panelfold.llm.sharding import communication_matrix, draw_hypergeometric, shuffle_into_shards
 from panelfold.llm.warc import read_archives, with_first_capture, write_archives
@@ -41,6 +42,26 @@ def test_packing_round_trip(docs, texts):
         assert [at for at, _ in sorted(placed)] == [0, *ends[:-1]] and ends[-1] <= 64
 
 
+def test_new_words_are_tokenised_in_few_texts():
+    # Invented words; those of the last text hold the control character that parts words.
+    texts = [" ".join(f"word{i}.Ab" for i in range(500)), "it's new: word7.Ab", "", "a\x01b \x01 c"]
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+
+    class Counting:
+        encode, n = tokenizer.encode, 0
+
+        def encode_batch_fast(self, batch, **options):
+            self.n += len(batch)
+            return tokenizer.encode_batch_fast(batch, **options)
+
+    counting = Counting()
+    known = WordTokens(counting)
+    for text in texts:
+        (ids,) = known.of_texts(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert counting.n < 10
+
+
 def test_plan_is_best_fit_decreasing():
     rng = random.Random(2)
     for _ in range(50):
