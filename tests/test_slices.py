@@ -1,4 +1,4 @@
-"""Order statistics and ranks of many columns at once, with slices and chunks of a few rows."""
+"""Order statistics, ranks and forecasts of many columns at once, with slices and chunks of a few rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from panelfold.functions import slices
+from panelfold.operators import linear
 
 COLUMNS = ["a", "b", "gone"]
 
@@ -37,3 +38,12 @@ def test_values_at_positions(spark, pdf):
     got = slices.order_statistics(rows, COLUMNS, found, {(0, 0): [0, 450, 899], (0, 1): [3, 4]})
     a, b = np.sort(pdf.a), np.sort(pdf.b)
     assert got == {(0, 0, 0): a[0], (0, 0, 450): a[450], (0, 0, 899): a[899], (0, 1, 3): b[3], (0, 1, 4): b[4]}
+
+
+def test_features_are_read_once_for_all_fits(spark):
+    rows = spark.createDataFrame([(1, "x", 1.0, 2.0), (2, "y", 3.0, None), (3, None, 1.0, 1.0)], "id long, w string, a double, b double")
+    fits = [("x", 1, None, 0.5, [1.0, 1.0]), ("x", 2, 3.0, 0.0, [2.0, 0.0]), ("y", 1, None, 0.0, [1.0, 1.0])]
+    fits = spark.createDataFrame(fits, "w string, setting_id int, alpha double, intercept double, coefs array<double>")
+    scored = linear.predict(rows, fits, ["a", "b"], ["w"])
+    assert {(r["id"], r["setting_id"], r["alpha"], r["pred"]) for r in scored.collect()} == {(1, 1, None, 3.5), (1, 2, 3.0, 2.0), (2, 1, None, None)}
+    assert "Join" in scored._jdf.queryExecution().toString() and "coefs" not in scored._jdf.queryExecution().toString()
